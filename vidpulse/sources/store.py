@@ -166,7 +166,11 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "emptyValue": ""}
+# Reading back: an unquoted empty field is null and a quoted one ("") is the empty string.
+# The parser reports unquoted empties as its null marker, so a marker that never occurs in
+# text keeps the two apart.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "emptyValue": "",
+                    "nullValue": "\u0000"}
 
 
 def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> None:
