@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 _RATE_SUM_TYPE = "decimal(30,6)"
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double column as an exact decimal (null for no values); see ``exact_mean``."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.try_cast(_RATE_SUM_TYPE))
+
+
 def exact_mean(c: Column | str) -> Column:
     """Mean of a double column over its non-null values, summed exactly as decimals.
 

@@ -16,8 +16,8 @@ _SPLITTER = 134217729.0
 
 # Accepted shape for a counter written as a decimal number: optional sign, digits with an
 # optional fraction, optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def round_exact(x: Column | str, digits: int = 2) -> Column:

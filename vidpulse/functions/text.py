@@ -11,10 +11,12 @@ _EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 
 # The collection and publish time shapes the collectors wrote: date, space or T, time,
 # optional fraction of 1 to 6 digits, optional Z or +00:00. No offset means UTC.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)?\z"
+
+# Patterns end in \z (end of input): Java's $ would also accept a trailing line break.
 
 # The one shape the old reports could read for collection times.
-SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # The start of a date: four digits, dash, two digits, dash, two digits.
 DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidpulse import sqlref
 from vidpulse.functions.numeric import clean_rate, engagement_rate, parse_count
 from vidpulse.functions.text import (normalize_keyword, normalize_region, parse_time,
                                      snapshot_bucket)
@@ -93,3 +94,35 @@ def conform_observations(log_raw: DataFrame, state_raw: DataFrame) -> DataFrame:
              .withColumn("layout", F.lit("state")))
     out = log.unionByName(state, allowMissingColumns=True)
     return out.select("layout", *[F.col(c) for c in RAW_COLUMNS])
+
+
+# -- reference SQL (DuckDB), compared with the operators in the tests --------------------
+
+CLEAN_OBSERVATIONS_SQL = f"WITH {sqlref.clean_log_cte()} SELECT * FROM clean"
+
+COERCE_METRICS_SQL = (f"WITH {sqlref.clean_log_cte()} "
+                      "SELECT seq, views, likes, comments, engagement_rate FROM clean")
+
+PARSE_TIMESTAMPS_SQL = (f"WITH {sqlref.clean_log_cte()} "
+                        "SELECT seq, collected_raw, collected_at, published_raw, published_at FROM clean")
+
+NORMALIZE_LABELS_SQL = f"WITH {sqlref.clean_log_cte()} SELECT seq, keyword, region FROM clean"
+
+RECOMPUTE_ENGAGEMENT_SQL = f"""WITH {sqlref.clean_log_cte()}
+SELECT seq, engagement_rate AS stored, r AS recomputed, engagement_rate = r AS matches
+FROM (SELECT *, {sqlref.engagement('views', 'likes', 'comments', 2)} AS r FROM clean)"""
+
+SNAPSHOT_BUCKETS_SQL = (f"WITH {sqlref.clean_log_cte()} "
+                        "SELECT seq, collected_at, date_trunc('minute', collected_at) AS snapshot FROM clean")
+
+SCAN_OBSERVATIONS_SQL = """SELECT id AS seq, video_id, titolo AS title, canale AS channel,
+  data_pubblicazione AS published_raw, views, likes, comments, engagement AS engagement_rate,
+  region, keyword, estrazione AS collected_raw FROM video_log"""
+
+CONFORM_OBSERVATIONS_SQL = """SELECT 'log' AS layout, id AS seq, video_id, titolo AS title,
+  canale AS channel, data_pubblicazione AS published_raw, views, likes, comments,
+  engagement AS engagement_rate, region, keyword, estrazione AS collected_raw FROM video_log
+UNION ALL
+SELECT 'state', NULL::BIGINT, video_id, titolo, canale, data_pubblicazione, CAST(views AS VARCHAR),
+  CAST(likes AS VARCHAR), CAST(comments AS VARCHAR), engagement_rate, region, keyword, estrazione
+FROM video_state"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.schema import CLEAN_COLUMNS
+from vidpulse import sqlref
 
 
 def newest_first(compat: bool = False) -> list[Column]:
@@ -82,5 +82,27 @@ def rebuild_state_from_log(clean: DataFrame) -> DataFrame:
     return latest.select(*STATE_FROM_LOG_COLUMNS)
 
 
-__all__ = ["attach_previous", "latest_per_video", "newest_first", "previous_per_video",
-           "rebuild_state_from_log", "CLEAN_COLUMNS"]
+# -- reference SQL (DuckDB), compared with the operators in the tests --------------------
+
+def _ranked_sql(where: str = "") -> str:
+    return (f"SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY {sqlref.NEWEST_FIRST}) AS rn "
+            f"FROM clean {where}")
+
+
+LATEST_PER_VIDEO_SQL = (f"WITH {sqlref.clean_log_cte()} "
+                        f"SELECT * EXCLUDE (rn) FROM ({_ranked_sql()}) WHERE rn = 1")
+
+PREVIOUS_PER_VIDEO_SQL = (f"WITH {sqlref.clean_log_cte()} SELECT * EXCLUDE (rn) FROM "
+                          f"({_ranked_sql('WHERE video_id IS NOT NULL')}) WHERE rn = 2")
+
+ATTACH_PREVIOUS_SQL = f"""WITH {sqlref.clean_log_cte()},
+ranked AS ({_ranked_sql('WHERE video_id IS NOT NULL')})
+SELECT n.video_id, n.seq, n.title, n.channel, n.keyword, n.region, n.collected_at,
+  n.views AS views_now, n.likes AS likes_now, n.comments AS comments_now, n.engagement_rate AS er_now,
+  p.views AS views_prev, p.likes AS likes_prev, p.comments AS comments_prev, p.engagement_rate AS er_prev
+FROM ranked n LEFT JOIN ranked p ON p.video_id = n.video_id AND p.rn = 2 WHERE n.rn = 1"""
+
+REBUILD_STATE_FROM_LOG_SQL = f"""WITH {sqlref.clean_log_cte()}
+SELECT video_id, seq, title, channel, published_raw, views, likes, comments, engagement_rate,
+  region, keyword, collected_raw, collected_at
+FROM ({_ranked_sql('WHERE video_id IS NOT NULL')}) WHERE rn = 1"""

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidpulse import sqlref
+from vidpulse.functions.aggregate import exact_sum
 from vidpulse.functions.numeric import pct_change
 from vidpulse.functions.text import snapshot_bucket
 from vidpulse.operators.latest import attach_previous
@@ -80,7 +82,7 @@ def keyword_snapshot_sums(clean: DataFrame, grain: str = "minute",
         F.count(F.lit(1)).alias("rows"),
         F.sum("views").alias("views_sum"),
         F.sum("likes").alias("likes_sum"),
-        F.sum("engagement_rate").alias("er_sum"),
+        exact_sum("engagement_rate").alias("er_sum"),
         F.count("video_id").alias("n"),
     )
 
@@ -96,7 +98,7 @@ def keyword_stats(clean: DataFrame, grain: str = "minute") -> DataFrame:
         "snapshot", "keyword",
         (F.col("views_sum") / F.col("rows")).alias("views_mean"),
         (F.col("likes_sum") / F.col("rows")).alias("likes_mean"),
-        (F.col("er_sum") / F.col("rows")).alias("er_mean"),
+        (F.col("er_sum").cast("double") / F.col("rows")).alias("er_mean"),
         "n",
     )
 
@@ -144,10 +146,10 @@ def _pair_keyword_sums(now: DataFrame, prev: DataFrame) -> DataFrame:
     means = {
         "views_now": F.col("n.views_sum") / F.col("n.rows"),
         "likes_now": F.col("n.likes_sum") / F.col("n.rows"),
-        "er_now": F.col("n.er_sum") / F.col("n.rows"),
+        "er_now": F.col("n.er_sum").cast("double") / F.col("n.rows"),
         "views_prev": F.col("p.views_sum") / F.col("p.rows"),
         "likes_prev": F.col("p.likes_sum") / F.col("p.rows"),
-        "er_prev": F.col("p.er_sum") / F.col("p.rows"),
+        "er_prev": F.col("p.er_sum").cast("double") / F.col("p.rows"),
     }
     out = joined.select(
         F.col("n.keyword").alias("keyword"),
@@ -239,3 +241,114 @@ def daily_video_growth(clean: DataFrame) -> DataFrame:
                                "prev_views": F.lag("views").over(w)})
             .withColumn("views_pct", pct_change("views", "prev_views"))
             .select("video_id", "day", "views", "prev_day", "prev_views", "views_pct"))
+
+
+# -- reference SQL (DuckDB), compared with the operators in the tests --------------------
+
+def _trend_per_video_sql(compat: bool = False) -> str:
+    order = sqlref.NEWEST_FIRST_COMPAT if compat else sqlref.NEWEST_FIRST
+    return f"""WITH {sqlref.clean_log_cte(compat)},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY {order}) AS rn
+           FROM clean WHERE video_id IS NOT NULL),
+pair AS (
+  SELECT n.video_id, n.title, n.channel, n.keyword, n.region, n.views AS views_now,
+    n.likes AS likes_now, n.comments AS comments_now, n.engagement_rate AS er_now, n.collected_at,
+    p.views AS views_prev, p.likes AS likes_prev, p.comments AS comments_prev,
+    p.engagement_rate AS er_prev
+  FROM ranked n LEFT JOIN ranked p ON p.video_id = n.video_id AND p.rn = 2 WHERE n.rn = 1)
+SELECT *, {sqlref.pct('views_now', 'views_prev')} AS views_pct,
+  {sqlref.pct('likes_now', 'likes_prev')} AS likes_pct,
+  {sqlref.pct('er_now', 'er_prev')} AS er_pct
+FROM pair WHERE EXISTS (SELECT 1 FROM clean WHERE collected_at IS NOT NULL)"""
+
+
+TREND_PER_VIDEO_SQL = _trend_per_video_sql()
+TREND_PER_VIDEO_COMPAT_SQL = _trend_per_video_sql(compat=True)
+
+
+def _sums_sql(grain: str, exact_match: bool) -> str:
+    match = "AND collected_at = date_trunc('minute', collected_at)" if exact_match else ""
+    return f"""sums AS (
+  SELECT date_trunc('{grain}', collected_at) AS snapshot, keyword, count(*) AS rows,
+    sum(views) AS views_sum, sum(likes) AS likes_sum,
+    sum(CAST(engagement_rate AS DECIMAL(30,6))) AS er_sum, count(video_id) AS n
+  FROM clean WHERE collected_at IS NOT NULL {match} GROUP BY ALL)"""
+
+
+_SNAPS = """snaps AS (SELECT DISTINCT date_trunc('{grain}', collected_at) AS s FROM clean
+                WHERE collected_at IS NOT NULL),
+pair AS (SELECT min(s) AS snap_prev, max(s) AS snap_now
+         FROM (SELECT s FROM snaps ORDER BY s DESC LIMIT 2) HAVING count(*) = 2)"""
+
+
+def _paired_sql(now: str, prev: str) -> str:
+    return f"""SELECT n.keyword,
+  n.views_sum::DOUBLE / n.rows AS views_now, n.likes_sum::DOUBLE / n.rows AS likes_now,
+  n.er_sum::DOUBLE / n.rows AS er_now, n.n AS n_now,
+  p.views_sum::DOUBLE / p.rows AS views_prev, p.likes_sum::DOUBLE / p.rows AS likes_prev,
+  p.er_sum::DOUBLE / p.rows AS er_prev, p.n AS n_prev,
+  {sqlref.pct('n.views_sum::DOUBLE / n.rows', 'p.views_sum::DOUBLE / p.rows')} AS views_pct,
+  {sqlref.pct('n.likes_sum::DOUBLE / n.rows', 'p.likes_sum::DOUBLE / p.rows')} AS likes_pct,
+  {sqlref.pct('n.er_sum::DOUBLE / n.rows', 'p.er_sum::DOUBLE / p.rows')} AS er_pct,
+  n.snap_prev, n.snap_now
+FROM {now} n LEFT JOIN {prev} p ON n.keyword IS NOT DISTINCT FROM p.keyword"""
+
+
+def _trend_per_keyword_sql(grain: str = "minute", compat: bool = False) -> str:
+    cte = sqlref.clean_log_cte(compat)
+    if compat:
+        cte = cte.replace(f"lower({sqlref.strip('keyword')})",
+                          f"COALESCE(lower({sqlref.strip('keyword')}), 'none')")
+    return f"""WITH {cte},
+{_sums_sql(grain, compat)},
+{_SNAPS.format(grain=grain)},
+now AS (SELECT sums.*, pair.* FROM sums, pair WHERE snapshot = snap_now),
+prev AS (SELECT sums.* FROM sums, pair WHERE snapshot = snap_prev)
+{_paired_sql('now', 'prev')}"""
+
+
+TREND_PER_KEYWORD_SQL = _trend_per_keyword_sql("minute")
+KEYWORD_TREND_DAILY_SQL = _trend_per_keyword_sql("day")
+TREND_PER_KEYWORD_COMPAT_SQL = _trend_per_keyword_sql("minute", compat=True)
+
+TREND_PER_KEYWORD_SCOPED_SQL = f"""WITH {sqlref.clean_log_cte()},
+{_sums_sql('minute', False)},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY snapshot DESC) AS rn FROM sums),
+bounds AS (SELECT keyword, max(snapshot) AS snap_now, min(snapshot) AS snap_prev FROM ranked
+           WHERE rn <= 2 GROUP BY keyword HAVING count(*) = 2),
+now AS (SELECT r.*, b.snap_now, b.snap_prev FROM ranked r JOIN bounds b
+        ON r.keyword IS NOT DISTINCT FROM b.keyword WHERE r.rn = 1),
+prev AS (SELECT * FROM ranked WHERE rn = 2)
+{_paired_sql('now', 'prev')}"""
+
+LATEST_SNAPSHOTS_SQL = f"""WITH {sqlref.clean_log_cte()},
+{_SNAPS.format(grain='minute')}
+SELECT snap_prev, snap_now FROM pair"""
+
+SNAPSHOT_ROWS_SQL = f"""WITH {sqlref.clean_log_cte()},
+{_SNAPS.format(grain='minute')}
+SELECT seq, video_id, keyword, date_trunc('minute', collected_at) AS snapshot,
+  CASE WHEN date_trunc('minute', collected_at) = snap_now THEN 'current' ELSE 'previous' END AS tag
+FROM clean, pair WHERE date_trunc('minute', collected_at) IN (snap_now, snap_prev)"""
+
+KEYWORD_STATS_SQL = f"""WITH {sqlref.clean_log_cte()},
+{_sums_sql('minute', False)}
+SELECT snapshot, keyword, views_sum::DOUBLE / rows AS views_mean, likes_sum::DOUBLE / rows AS likes_mean,
+  er_sum::DOUBLE / rows AS er_mean, n FROM sums"""
+
+TOP_VIDEOS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY er_pct DESC, video_id) AS INTEGER) AS rank,
+  video_id, title, channel, keyword, er_pct, views_now, likes_now
+FROM ({TREND_PER_VIDEO_SQL}) ORDER BY er_pct DESC, video_id LIMIT 5"""
+
+TOP_KEYWORDS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY er_pct DESC, keyword NULLS LAST) AS INTEGER) AS rank,
+  keyword, er_pct, n_now, snap_prev, snap_now
+FROM ({TREND_PER_KEYWORD_SQL}) ORDER BY er_pct DESC, keyword NULLS LAST LIMIT 5"""
+
+DAILY_VIDEO_GROWTH_SQL = f"""WITH {sqlref.clean_log_cte()},
+daily AS (SELECT video_id, CAST(collected_at AS DATE) AS day,
+            arg_max(views, (collected_at, seq)) AS views
+          FROM clean WHERE video_id IS NOT NULL AND collected_at IS NOT NULL GROUP BY ALL),
+lagged AS (SELECT *, lag(day) OVER w AS prev_day, lag(views) OVER w AS prev_views
+           FROM daily WINDOW w AS (PARTITION BY video_id ORDER BY day))
+SELECT video_id, day, views, prev_day, prev_views, {sqlref.pct('views', 'prev_views')} AS views_pct
+FROM lagged"""
