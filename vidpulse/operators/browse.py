@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vidpulse import sqlref
 from vidpulse.operators.ranking import global_rank
 
 METRICS = ("views", "likes", "comments", "engagement_rate")
@@ -101,3 +102,35 @@ def dashboard_browse(records: DataFrame, pattern: str | None = None,
     ranked = global_rank(kept, order)
     return ranked.select("response_id", "position", "video_id", "title", "channel", "views",
                          "likes", "comments", "engagement_rate", "rank")
+
+
+# -- reference SQL (DuckDB), compared with the operators in the tests --------------------
+# The whole-table jobs browse with EXAMPLE_PATTERN, no channel, and rank by views (sorting)
+# or by rate (browsing).
+
+EXAMPLE_PATTERN = "review"
+
+_LATEST = f"""{sqlref.clean_log_cte()},
+latest AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY {sqlref.NEWEST_FIRST}) AS rn FROM clean)
+  WHERE rn = 1)"""
+
+_MATCH = (f"(COALESCE(regexp_matches(title, '(?i){EXAMPLE_PATTERN}'), false) "
+          f"OR COALESCE(regexp_matches(channel, '(?i){EXAMPLE_PATTERN}'), false))")
+
+SEARCH_TEXT_SQL = f"WITH {_LATEST} SELECT seq, video_id, title, channel FROM latest WHERE {_MATCH}"
+
+FILTER_CHANNEL_SQL = f"WITH {_LATEST} SELECT seq, video_id, channel FROM latest"
+
+SORT_BY_METRIC_SQL = f"""WITH {_LATEST}
+SELECT row_number() OVER (ORDER BY views::DOUBLE DESC NULLS LAST, video_id NULLS LAST, seq) AS rank,
+  video_id, views::DOUBLE AS value FROM latest"""
+
+CHANNEL_LIST_SQL = f"WITH {_LATEST} SELECT DISTINCT channel FROM latest WHERE channel IS NOT NULL"
+
+BROWSE_SQL = f"""WITH {_LATEST}
+SELECT row_number() OVER (ORDER BY engagement_rate DESC NULLS LAST, video_id NULLS LAST, seq) AS rank,
+  video_id, title, channel, views, likes, comments, engagement_rate, count(*) OVER () AS total
+FROM latest WHERE {_MATCH}"""
+
+RESULT_COUNT_SQL = f"WITH {_LATEST} SELECT count(*) AS n FROM latest WHERE {_MATCH}"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vidpulse import sqlref
 from vidpulse.functions.numeric import engagement_rate, parse_count
 from vidpulse.functions.text import DATE_PREFIX_PATTERN
 from vidpulse.operators.latest import rebuild_state_from_log
@@ -203,3 +204,86 @@ def rate_mismatches(clean: DataFrame, digits: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~F.coalesce(F.col("engagement_rate") == recomputed, F.lit(False))).alias("mismatches"),
     )
+
+
+# -- reference SQL (DuckDB), compared with the operators in the tests --------------------
+
+VALIDATION_SUMMARY_SQL = f"""WITH {sqlref.clean_log_cte()},
+per_id AS (SELECT video_id, count(*) AS rows FROM clean GROUP BY video_id)
+SELECT
+  (SELECT count(*) FROM clean) AS rows_total,
+  (SELECT count(*) FROM clean WHERE video_id IS NULL) AS null_video_id,
+  (SELECT COALESCE(sum(rows), 0)::BIGINT FROM per_id WHERE rows > 1) AS dup_video_id,
+  (SELECT count(*) FROM clean WHERE collected_at IS NULL) AS invalid_dates,
+  (SELECT count(*) FROM clean WHERE views = 0 AND likes > 0) AS suspicious"""
+
+DUPLICATE_ROWS_SQL = """SELECT l.id AS seq, l.video_id, c.n FROM video_log l
+JOIN (SELECT video_id, count(*) AS n FROM video_log GROUP BY video_id HAVING count(*) > 1) c
+  ON l.video_id IS NOT DISTINCT FROM c.video_id"""
+
+_LOG_COLUMNS = ["id", "video_id", "titolo", "canale", "data_pubblicazione", "views", "likes",
+                "comments", "engagement", "region", "keyword", "estrazione"]
+
+
+def _null_check(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c == "engagement" else f"{c} IS NULL"
+
+
+NULL_PROFILE_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {_null_check(c)}) AS nulls FROM video_log"
+    for c in _LOG_COLUMNS) + ") WHERE nulls > 0"
+
+_DATE_PREFIX = "regexp_matches(data_pubblicazione, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+
+DATE_FORMAT_VIOLATIONS_SQL = f"""SELECT 'data_pubblicazione' AS "column", false AS missing,
+  count(*) FILTER (WHERE NOT COALESCE({_DATE_PREFIX}, false)) AS violations FROM video_log"""
+
+NEGATIVE_COUNTS_SQL = f"""WITH {sqlref.clean_log_cte()}
+SELECT 'views' AS "column", count(*) FILTER (WHERE views < 0) AS negatives FROM clean
+UNION ALL SELECT 'likes', count(*) FILTER (WHERE likes < 0) FROM clean
+UNION ALL SELECT 'comments', count(*) FILTER (WHERE comments < 0) FROM clean"""
+
+SUSPICIOUS_ROWS_SQL = f"""WITH {sqlref.clean_log_cte()}
+SELECT seq, video_id, keyword, views, likes, comments, collected_at FROM clean
+WHERE views = 0 AND likes > 0"""
+
+RAW_QUALITY_CHECKS_SQL = f"""SELECT 'duplicates' AS "check", 'video_id' AS "column",
+  (SELECT COALESCE(sum(n), 0)::BIGINT FROM (SELECT count(*) AS n FROM video_log GROUP BY video_id) WHERE n > 1) AS n
+UNION ALL SELECT 'nulls', "column", nulls FROM ({NULL_PROFILE_SQL})
+UNION ALL SELECT 'date_format', 'data_pubblicazione', violations FROM ({DATE_FORMAT_VIOLATIONS_SQL})
+UNION ALL SELECT 'negative', 'views', count(*) FILTER (WHERE {sqlref.count('views')} < 0) FROM video_log
+UNION ALL SELECT 'negative', 'likes', count(*) FILTER (WHERE {sqlref.count('likes')} < 0) FROM video_log
+UNION ALL SELECT 'negative', 'comments', count(*) FILTER (WHERE {sqlref.count('comments')} < 0) FROM video_log"""
+
+LATE_ARRIVALS_SQL = f"""WITH {sqlref.clean_log_cte()},
+timed AS (SELECT seq, video_id, collected_at,
+  max(collected_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM clean WHERE collected_at IS NOT NULL)
+SELECT seq, video_id, collected_at, (epoch_us(high) - epoch_us(collected_at)) / 1e6 AS lag_seconds
+FROM timed WHERE (epoch_us(high) - epoch_us(collected_at)) / 1e6 >= 3600"""
+
+REPLAYED_COLLECTIONS_SQL = """SELECT min(id) AS first_seq, video_id, estrazione AS collected_raw,
+  count(*) AS copies
+FROM video_log
+GROUP BY video_id, titolo, canale, data_pubblicazione, views, likes, comments, engagement,
+  region, keyword, estrazione
+HAVING count(*) > 1"""
+
+STATE_DRIFT_SQL = f"""WITH {sqlref.clean_log_cte()},
+log AS (SELECT video_id, views, likes, comments FROM (
+          SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY {sqlref.NEWEST_FIRST}) AS rn
+          FROM clean WHERE video_id IS NOT NULL) WHERE rn = 1),
+state AS (SELECT video_id, COALESCE(views, 0) AS views, COALESCE(likes, 0) AS likes,
+            COALESCE(comments, 0) AS comments FROM video_state)
+SELECT COALESCE(s.video_id, l.video_id) AS video_id,
+  CASE WHEN l.video_id IS NULL THEN 'state_only' WHEN s.video_id IS NULL THEN 'log_only'
+       WHEN s.views = l.views AND s.likes = l.likes AND s.comments = l.comments THEN 'same'
+       ELSE 'differs' END AS status,
+  s.views AS views_state, l.views AS views_log
+FROM state s FULL OUTER JOIN log l ON s.video_id = l.video_id"""
+
+RATE_MISMATCHES_SQL = f"""WITH {sqlref.clean_log_cte()}
+SELECT keyword, count(*) AS rows,
+  count(*) FILTER (WHERE NOT COALESCE(engagement_rate = {sqlref.engagement('views', 'likes', 'comments', 2)}, false))
+    AS mismatches
+FROM clean GROUP BY keyword"""

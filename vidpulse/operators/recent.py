@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidpulse import sqlref
 from vidpulse.functions.aggregate import exact_mean
 from vidpulse.functions.numeric import round_exact
 
@@ -118,3 +119,42 @@ def slice_sizes(clean: DataFrame, n: int = 10) -> DataFrame:
         round_exact(exact_mean(F.when(F.col("slice") == "latest", F.col("engagement_rate"))), 2)
         .alias("mean_engagement"),
     )
+
+
+# -- reference SQL (DuckDB), compared with the operators in the tests --------------------
+
+_RECENT = f"""{sqlref.clean_log_cte()},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY keyword ORDER BY collected_at DESC NULLS LAST, seq)
+             AS rn FROM clean WHERE keyword IS NOT NULL),
+slices AS (SELECT keyword, CASE WHEN rn <= 10 THEN 'latest' ELSE 'previous' END AS slice,
+             CAST((rn - 1) % 10 + 1 AS INTEGER) AS position, seq, video_id,
+             substring(title, 1, 55) AS title, views, likes, comments, engagement_rate, rn
+           FROM ranked WHERE rn <= 20)"""
+
+RECENT_SLICES_SQL = f"WITH {_RECENT} SELECT * EXCLUDE (rn) FROM slices"
+
+POSITIONAL_DELTAS_SQL = f"""WITH {_RECENT},
+full_title AS (SELECT seq, title FROM clean)
+SELECT l.keyword, l.position, l.video_id AS video_id_latest, p.video_id AS video_id_previous,
+  substring(t.title, 1, 40) AS title, l.views - p.views AS d_views, l.likes - p.likes AS d_likes,
+  l.comments - p.comments AS d_comments
+FROM slices l JOIN slices p ON l.keyword = p.keyword AND l.position = p.position
+  AND l.slice = 'latest' AND p.slice = 'previous'
+JOIN full_title t ON t.seq = l.seq"""
+
+VIDEO_PAIR_DELTAS_SQL = f"""WITH {_RECENT},
+firsts AS (SELECT keyword, video_id, slice, arg_min(views, position) AS views,
+             arg_min(likes, position) AS likes, arg_min(comments, position) AS comments
+           FROM slices WHERE video_id IS NOT NULL GROUP BY ALL)
+SELECT l.keyword, l.video_id, l.views - p.views AS d_views, l.likes - p.likes AS d_likes,
+  l.comments - p.comments AS d_comments
+FROM firsts l JOIN firsts p ON l.keyword = p.keyword AND l.video_id = p.video_id
+  AND l.slice = 'latest' AND p.slice = 'previous'"""
+
+RECENT_MEAN_ENGAGEMENT_SQL = f"""WITH {_RECENT}
+SELECT keyword, count(*) AS rows, {sqlref.round_exact(sqlref.rate_mean('engagement_rate'), 2)} AS mean_engagement
+FROM slices WHERE slice = 'latest' GROUP BY keyword"""
+
+FILTER_KEYWORD_SQL = """SELECT id AS seq, video_id, titolo AS title, canale AS channel, views, likes,
+  comments, engagement AS engagement_rate, estrazione AS collected_raw
+FROM video_log WHERE keyword = (SELECT min(keyword) FROM video_log)"""

@@ -70,3 +70,27 @@ def upsert_counts(current: DataFrame, batch: DataFrame, rejected: Column | None
         (F.col("_id_rows") - F.col("_new_ids")).cast("bigint").alias("updated"),
         F.col("ignored").cast("bigint").alias("ignored"),
     )
+
+
+# -- reference SQL (DuckDB), compared with the operators in the tests --------------------
+
+_COLS = ", ".join(STATE_COLUMNS)
+
+UPSERT_VIDEOS_SQL = f"""WITH winners AS (
+  SELECT {_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY arrival DESC) AS rn
+                      FROM state_batch WHERE video_id IS NOT NULL) WHERE rn = 1)
+SELECT {_COLS} FROM video_state WHERE video_id NOT IN (SELECT video_id FROM winners)
+UNION ALL SELECT {_COLS} FROM winners
+UNION ALL SELECT {_COLS} FROM state_batch WHERE video_id IS NULL"""
+
+UPSERT_COUNTS_SQL = """WITH firsts AS (
+  SELECT b.video_id, min(b.arrival) AS first_arrival FROM state_batch b
+  WHERE b.video_id IS NOT NULL GROUP BY b.video_id)
+SELECT
+  (SELECT count(*) FROM state_batch b WHERE b.video_id IS NULL
+     OR (b.video_id NOT IN (SELECT video_id FROM video_state)
+         AND b.arrival = (SELECT first_arrival FROM firsts f WHERE f.video_id = b.video_id))) AS added,
+  (SELECT count(*) FROM state_batch b WHERE b.video_id IS NOT NULL
+     AND (b.video_id IN (SELECT video_id FROM video_state)
+          OR b.arrival > (SELECT first_arrival FROM firsts f WHERE f.video_id = b.video_id))) AS updated,
+  0::BIGINT AS ignored"""

@@ -232,7 +232,7 @@ def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.search_text(_latest(spark, tables_dir), "review").select(
+    return B.search_text(_latest(spark, tables_dir), B.EXAMPLE_PATTERN).select(
         "seq", "video_id", "title", "channel")
 
 
@@ -249,12 +249,12 @@ def channel_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def browse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.browse(_latest(spark, tables_dir), pattern="review", channel=None,
+    return B.browse(_latest(spark, tables_dir), pattern=B.EXAMPLE_PATTERN, channel=None,
                     metric="engagement_rate")
 
 
 def result_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.result_count(_latest(spark, tables_dir), pattern="review", channel=None)
+    return B.result_count(_latest(spark, tables_dir), pattern=B.EXAMPLE_PATTERN, channel=None)
 
 
 def dashboard_browse(spark: SparkSession, tables_dir: str) -> DataFrame:

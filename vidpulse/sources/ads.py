@@ -27,3 +27,13 @@ def conform_ads(raw: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c) for c in ADS_COUNTERS],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ADS_SCORES],
     )
+
+
+# -- reference SQL (DuckDB), compared with the operator in the tests ---------------------
+
+CONFORM_ADS_SQL = """SELECT id, titolo AS title, testo AS text, competitor, piattaforma AS platform,
+  parole_chiave AS keywords, inserzionista AS advertiser, dominio AS domain,
+  tipo_annuncio AS ad_type, geo, COALESCE("like", 0) AS likes, COALESCE(commenti, 0) AS comments,
+  COALESCE(condivisioni, 0) AS shares, COALESCE(visualizzazioni, 0) AS views,
+  COALESCE(performance, 0.0) AS performance, COALESCE(ctr, 0.0) AS ctr, COALESCE(cpc, 0.0) AS cpc
+FROM ads"""

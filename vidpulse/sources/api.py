@@ -211,3 +211,11 @@ def region_default_audit(responses: DataFrame) -> DataFrame:
 def resolved_for(c: str) -> Column:
     """The region a landed value resolves to: ``US`` for null or empty, else unchanged."""
     return F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit(DEFAULT_REGION)).otherwise(F.col(c))
+
+
+# -- reference SQL (DuckDB), compared with the operator in the tests ---------------------
+
+REGION_DEFAULT_AUDIT_SQL = """SELECT region AS region_raw,
+  CASE WHEN COALESCE(region, '') = '' THEN 'US' ELSE region END AS resolved,
+  count(DISTINCT request_id) AS requests
+FROM api_responses GROUP BY region"""
