@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense (spaces of every width, tab, newline).
-# Spark's ``trim`` only removes ASCII spaces.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, Ogham space mark, en quad through hair space,
+# line separator, paragraph separator, narrow no-break space, medium mathematical space and
+# ideographic space. Spark's plain ``trim`` only removes the ASCII space.
+WHITESPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 # The collection and publish time shapes the collectors wrote: date, space or T, time,
 # optional fraction of 1 to 6 digits, optional Z or +00:00. No offset means UTC.
@@ -29,8 +33,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends; null stays null, inner spaces stay."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    """Remove Unicode white space at both ends; null stays null, inner spaces stay.
+
+    ``btrim`` with an explicit character set walks the ends of the string, which is far
+    cheaper per row than a regular-expression replace.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def normalize_keyword(c: Column | str) -> Column:
@@ -53,7 +61,8 @@ def parse_time(c: Column | str, seconds_only: bool = False) -> Column:
     """
     t = _col(c)
     pattern = SECONDS_PATTERN if seconds_only else TIMESTAMP_PATTERN
-    explicit = F.concat(F.regexp_replace(t, r"(Z|\+00:00)$", ""), F.lit("Z"))
+    has_offset = t.endswith("Z") | t.endswith("+00:00")
+    explicit = F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(pattern), explicit.try_cast("timestamp"))
 
 
