@@ -70,20 +70,27 @@ def _with_snapshot(clean: DataFrame, grain: str) -> DataFrame:
 
 def keyword_snapshot_sums(clean: DataFrame, grain: str = "minute",
                           exact_match: bool = False) -> DataFrame:
-    """Sums and counts per ``(snapshot, keyword)``, the basis of every keyword trend.
+    """Sums and counts per ``(snapshot, keyword)`` over timed rows, the basis of every
+    keyword trend.
 
-    ``exact_match=True`` keeps only rows whose unfloored time equals its floor, as the old
-    reports compared snapshots with raw times.
+    ``rows``, the sums and ``n`` cover the rows that belong to the snapshot; with
+    ``exact_match=True`` that is only rows whose unfloored time equals the floor (the old
+    reports compared snapshots with raw times), while ``all_rows`` still counts every row, so
+    the snapshots themselves can be read from this one aggregate.
     """
     df = _with_snapshot(clean, grain)
-    if exact_match:
-        df = df.where(F.col("collected_at") == F.col("snapshot"))
+    member = (F.col("collected_at") == F.col("snapshot")) if exact_match else F.lit(True)
+
+    def only(c):
+        return F.when(member, c)
+
     return df.groupBy("snapshot", "keyword").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("views").alias("views_sum"),
-        F.sum("likes").alias("likes_sum"),
-        exact_sum("engagement_rate").alias("er_sum"),
-        F.count("video_id").alias("n"),
+        F.count(F.lit(1)).alias("all_rows"),
+        F.count_if(member).alias("rows"),
+        F.sum(only(F.col("views"))).alias("views_sum"),
+        F.sum(only(F.col("likes"))).alias("likes_sum"),
+        exact_sum(only(F.col("engagement_rate"))).alias("er_sum"),
+        F.count(only(F.col("video_id"))).alias("n"),
     )
 
 
@@ -182,7 +189,8 @@ def trend_per_keyword(clean: DataFrame, grain: str = "minute", scope: str = "glo
         raise ValueError("compat supports the global scope only")
     if compat:
         clean = clean.withColumn("keyword", F.coalesce(F.col("keyword"), F.lit("none")))
-    sums = keyword_snapshot_sums(clean, grain, exact_match=compat)
+    all_sums = keyword_snapshot_sums(clean, grain, exact_match=compat)
+    sums = all_sums.where(F.col("rows") > 0)
 
     if scope == "global":
         pair = F.broadcast(latest_snapshots(clean, grain))
