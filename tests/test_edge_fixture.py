@@ -127,3 +127,20 @@ def test_single_snapshot_gives_empty_keyword_trend(spark):
 def test_previous_per_video(raw):
     prev = {r.video_id: r.seq for r in L.previous_per_video(clean_observations(raw)).collect()}
     assert prev == {"a": 1, "b": 2, "c": 3, "e": 8}
+
+
+def test_trend_from_newest_two_equals_trend(raw):
+    clean = clean_observations(raw)
+    top2 = L.newest_two(clean)
+    assert sorted(TR.trend_from_newest_two(top2).collect()) == sorted(TR.trend_per_video(clean).collect())
+    latest = top2.where("_rn = 1").drop("_rn")
+    assert sorted(latest.collect(), key=repr) == sorted(L.latest_per_video(clean).collect(), key=repr)
+
+
+def test_run_analytics_counts(spark, raw, scratch):
+    from vidpulse.plans.analytics import run_analytics
+
+    rows = {r.report: r.rows for r in run_analytics(raw, scratch).collect()}
+    assert rows == {"dataset_clean": 7, "trend_per_video": 6, "trend_per_keyword": 3}
+    empty = raw.where("seq < 0")
+    assert run_analytics(empty, scratch).collect() == []

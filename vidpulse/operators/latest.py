@@ -51,19 +51,23 @@ NOW_METRICS = {"views": "views", "likes": "likes", "comments": "comments",
                "engagement_rate": "er"}
 
 
-def attach_previous(clean: DataFrame, compat: bool = False) -> DataFrame:
-    """Each video's newest metrics (``*_now``) beside its previous row's (``*_prev``).
+def newest_two(clean: DataFrame, compat: bool = False) -> DataFrame:
+    """Each video's two newest rows, with ``_rn`` 1 (newest) or 2; null ids form one group.
 
-    Descriptive columns come from the newest row. A video seen once gets null ``*_prev``.
-    Null ids give no row. Built without a join: the top two rows of each video are kept
-    and ``lead`` over the same window reads the second one.
+    The result is bounded by twice the number of videos, so it is the piece worth keeping in
+    memory when several outputs (the clean dataset, the per-video trend) are derived from it.
     """
-    w = _video_window(compat)
-    top2 = (clean.where(F.col("video_id").isNotNull())
-            .withColumn("_rn", F.row_number().over(w))
+    return (clean.withColumn("_rn", F.row_number().over(_video_window(compat)))
             .where(F.col("_rn") <= 2))
+
+
+def pair_newest(top2: DataFrame, compat: bool = False) -> DataFrame:
+    """``attach_previous`` from the rows of ``newest_two``: null ids are left out and
+    ``lead`` over the same window reads each video's second row."""
+    w = _video_window(compat)
     prev = {f"{short}_prev": F.lead(col).over(w) for col, short in NOW_METRICS.items()}
-    paired = top2.withColumns(prev).where(F.col("_rn") == 1)
+    paired = (top2.where(F.col("video_id").isNotNull()).withColumns(prev)
+              .where(F.col("_rn") == 1))
     return paired.select(
         "video_id", "seq", "title", "channel", "keyword", "region", "collected_at",
         *[F.col(col).alias(f"{short}_now") for col, short in NOW_METRICS.items()],
@@ -71,6 +75,16 @@ def attach_previous(clean: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
+def attach_previous(clean: DataFrame, compat: bool = False) -> DataFrame:
+    """Each video's newest metrics (``*_now``) beside its previous row's (``*_prev``).
+
+    Descriptive columns come from the newest row. A video seen once gets null ``*_prev``.
+    Null ids give no row. Built without a join: the top two rows of each video are kept
+    and ``lead`` over the same window reads the second one.
+    """
+    return pair_newest(newest_two(clean.where(F.col("video_id").isNotNull()), compat), compat)
+
+
 STATE_FROM_LOG_COLUMNS = ["video_id", "seq", "title", "channel", "published_raw", "views",
                           "likes", "comments", "engagement_rate", "region", "keyword",
                           "collected_raw", "collected_at"]

@@ -19,7 +19,7 @@ from vidpulse import sqlref
 from vidpulse.functions.aggregate import exact_sum
 from vidpulse.functions.numeric import pct_change
 from vidpulse.functions.text import snapshot_bucket
-from vidpulse.operators.latest import attach_previous
+from vidpulse.operators.latest import attach_previous, pair_newest
 
 TREND_PER_VIDEO_COLUMNS = [
     "video_id", "title", "channel", "keyword", "region", "views_now", "likes_now",
@@ -43,6 +43,18 @@ def _require_any_time(df: DataFrame, clean: DataFrame) -> DataFrame:
             .join(F.broadcast(any_time), "_k", "left_semi").drop("_k"))
 
 
+def _with_changes(paired: DataFrame) -> DataFrame:
+    return paired.withColumns({
+        "views_pct": pct_change("views_now", "views_prev"),
+        "likes_pct": pct_change("likes_now", "likes_prev"),
+        "er_pct": pct_change("er_now", "er_prev"),
+    }).select(*TREND_PER_VIDEO_COLUMNS)
+
+
+def _sorted_by_change(df: DataFrame) -> DataFrame:
+    return df.orderBy(F.col("er_pct").desc(), F.col("video_id").asc())
+
+
 def trend_per_video(clean: DataFrame, compat: bool = False, sort: bool = True) -> DataFrame:
     """Each video's newest metrics against its previous observation, with percent changes.
 
@@ -51,16 +63,21 @@ def trend_per_video(clean: DataFrame, compat: bool = False, sort: bool = True) -
     with the full schema, when no row has a parseable collection time. Sorted by ``er_pct``
     descending, then ``video_id``. ``compat=True`` treats unparseable times as the newest.
     """
-    paired = attach_previous(clean, compat)
-    out = paired.withColumns({
-        "views_pct": pct_change("views_now", "views_prev"),
-        "likes_pct": pct_change("likes_now", "likes_prev"),
-        "er_pct": pct_change("er_now", "er_prev"),
-    }).select(*TREND_PER_VIDEO_COLUMNS)
-    out = _require_any_time(out, clean)
-    if sort:
-        out = out.orderBy(F.col("er_pct").desc(), F.col("video_id").asc())
-    return out
+    out = _require_any_time(_with_changes(attach_previous(clean, compat)), clean)
+    return _sorted_by_change(out) if sort else out
+
+
+def trend_from_newest_two(top2: DataFrame, sort: bool = True) -> DataFrame:
+    """``trend_per_video`` from the rows of ``latest.newest_two`` (default ordering).
+
+    With null times ordered oldest, some row of the log has a time exactly when some group's
+    newest row has one, so the emptiness check reads ``top2`` only.
+    """
+    timed = top2.where((F.col("_rn") == 1) & F.col("collected_at").isNotNull())
+    any_time = timed.select(F.lit(1).alias("_k")).limit(1)
+    out = (_with_changes(pair_newest(top2)).withColumn("_k", F.lit(1))
+           .join(F.broadcast(any_time), "_k", "left_semi").drop("_k"))
+    return _sorted_by_change(out) if sort else out
 
 
 def _with_snapshot(clean: DataFrame, grain: str) -> DataFrame:
@@ -190,10 +207,22 @@ def trend_per_keyword(clean: DataFrame, grain: str = "minute", scope: str = "glo
     if compat:
         clean = clean.withColumn("keyword", F.coalesce(F.col("keyword"), F.lit("none")))
     all_sums = keyword_snapshot_sums(clean, grain, exact_match=compat)
-    sums = all_sums.where(F.col("rows") > 0)
+    pair = latest_snapshots(clean, grain) if scope == "global" else None
+    return trend_from_sums(all_sums, pair, scope, sort)
+
+
+def trend_from_sums(all_sums: DataFrame, pair: DataFrame | None = None, scope: str = "global",
+                    sort: bool = True) -> DataFrame:
+    """The keyword trend from ``keyword_snapshot_sums``.
 
+    ``pair`` is the one-row ``(snap_prev, snap_now)`` of the global scope; when omitted it is
+    read from the sums themselves (cheap when the sums are already materialized).
+    """
+    sums = all_sums.where(F.col("rows") > 0)
     if scope == "global":
-        pair = F.broadcast(latest_snapshots(clean, grain))
+        if pair is None:
+            pair = _top_two(all_sums.select("snapshot").distinct())
+        pair = F.broadcast(pair)
         now = sums.join(pair, F.col("snapshot") == F.col("snap_now"))
         prev = sums.join(pair, F.col("snapshot") == F.col("snap_prev")).drop("snap_prev", "snap_now")
     else:

@@ -12,6 +12,7 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidpulse.operators import latest as L
 from vidpulse.operators import quality as Q
@@ -57,30 +58,37 @@ def run_analytics(raw: DataFrame, out_dir: str, run_ts: dt.datetime | None = Non
                   top_k: int = 5) -> DataFrame:
     """The batch analytics run over the whole log.
 
-    Cleans the log (kept in memory and on disk for the steps below), reports the validation
-    summary without ever stopping on it, keeps each video's newest row, computes both trends
-    from the full history, writes the three CSV reports and logs the top videos and keywords.
-    Returns one row per report written (``report``, ``rows``); an empty log writes nothing and
-    returns no rows.
+    Cleans the log, reports the validation summary without ever stopping on it, keeps each
+    video's newest row, computes both trends from the full history, writes the three CSV
+    reports and logs the top videos and keywords. Returns one row per report written
+    (``report``, ``rows``); an empty log writes nothing and returns no rows.
+
+    Only bounded results are kept in memory: each video's two newest rows (the clean dataset
+    and the per-video trend come from them) and the per-snapshot keyword sums (the keyword
+    trend comes from them). The log itself is never cached; it is scanned three times, with
+    columns pruned, for those two and for the validation counts.
     """
     spark = raw.sparkSession
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    clean = clean_observations(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean_observations(raw)
+    top2 = L.newest_two(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    sums = TR.keyword_snapshot_sums(clean, "minute").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if clean.isEmpty():
+        if top2.isEmpty():
             return spark.createDataFrame([], "report string, rows bigint")
         summary = Q.validation_summary(clean).first()
         log.info("validation summary: %s", summary.asDict() if summary else {})
-        videos = TR.trend_per_video(clean)
-        keywords = TR.trend_per_keyword(clean, grain="minute")
-        written = write_reports(L.latest_per_video(clean), videos, keywords, out_dir, run_ts)
-        for row in TR.top_videos(videos, top_k).collect():
+        dataset = top2.where(F.col("_rn") == 1).drop("_rn")
+        written = write_reports(dataset, TR.trend_from_newest_two(top2), TR.trend_from_sums(sums),
+                                out_dir, run_ts)
+        for row in TR.top_videos(TR.trend_from_newest_two(top2, sort=False), top_k).collect():
             log.info("top video %s", row.asDict())
-        for row in TR.top_keywords(keywords, top_k).collect():
+        for row in TR.top_keywords(TR.trend_from_sums(sums, sort=False), top_k).collect():
             log.info("top keyword %s", row.asDict())
         return written.select("report", "rows")
     finally:
-        clean.unpersist()
+        top2.unpersist()
+        sums.unpersist()
 
 
 def collected_log_rows(responses: DataFrame) -> DataFrame:
