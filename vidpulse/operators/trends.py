@@ -242,6 +242,23 @@ def trend_from_sums(all_sums: DataFrame, pair: DataFrame | None = None, scope: s
     return out
 
 
+CHANNEL_TREND_COLUMNS = ["channel"] + TREND_PER_KEYWORD_COLUMNS[1:]
+
+
+def channel_trend(clean: DataFrame, grain: str = "day", sort: bool = True) -> DataFrame:
+    """Per channel, mean metrics in the latest snapshot against the one before.
+
+    The keyword trend with channels as groups (exact channel text, null its own group):
+    snapshots are global, channels with rows in the latest one get a row, with null
+    baselines when absent from the previous one.
+    """
+    by_channel = clean.withColumn("keyword", F.col("channel"))
+    out = trend_per_keyword(by_channel, grain=grain, sort=False).withColumnRenamed("keyword", "channel")
+    if sort:
+        out = out.orderBy(F.col("er_pct").desc(), F.col("channel").asc_nulls_last())
+    return out.select(*CHANNEL_TREND_COLUMNS)
+
+
 def _top_k(df: DataFrame, k: int, order, columns: list[str]) -> DataFrame:
     """First ``k`` rows in ``order`` with a 1-based ``rank``; a per-partition top-k, then at
     most ``k`` rows are ranked."""
@@ -345,6 +362,10 @@ prev AS (SELECT sums.* FROM sums, pair WHERE snapshot = snap_prev)
 
 
 TREND_PER_KEYWORD_SQL = _trend_per_keyword_sql("minute")
+CHANNEL_TREND_DAILY_SQL = (_trend_per_keyword_sql("day")
+                           .replace(f"lower({sqlref.strip('keyword')}) AS keyword",
+                                    "canale AS keyword")
+                           .replace("SELECT n.keyword,", "SELECT n.keyword AS channel,", 1))
 KEYWORD_TREND_DAILY_SQL = _trend_per_keyword_sql("day")
 TREND_PER_KEYWORD_COMPAT_SQL = _trend_per_keyword_sql("minute", compat=True)
 

@@ -142,6 +142,10 @@ def daily_video_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.daily_video_growth(_clean_log(spark, tables_dir))
 
 
+def channel_trend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.channel_trend(_clean_log(spark, tables_dir), grain="day")
+
+
 # -- quality -----------------------------------------------------------------------------
 
 def _stored_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,6 +280,14 @@ def keyword_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SM.keyword_region_summary(_clean_log(spark, tables_dir))
 
 
+def engagement_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SM.engagement_by_age(_clean_log(spark, tables_dir))
+
+
+def keyword_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SM.keyword_daily_volume(_clean_log(spark, tables_dir))
+
+
 def keyword_video_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SM.keyword_video_reach(_clean_log(spark, tables_dir))
 
