@@ -137,3 +137,48 @@ def test_snapshot_counts_job_equals_batch(spark, data_root):
             .groupBy("snapshot", "keyword").agg(F.count(F.lit(1)).alias("observations"),
                                                 F.sum("views").alias("views_sum")))
     assert _norm(got.select(*want.columns).collect()) == _norm(want.collect())
+
+
+def test_collect_incremental_survives_crash_mid_batch(spark, data_root, scratch, monkeypatch):
+    base = os.path.join(data_root, "sf0.001")
+    src = table_path(base, "api_responses")
+    paths = _split(src, os.path.join(scratch, "prep"), 3)
+    landing, log_dir, state_dir, ckpt = (os.path.join(scratch, n) for n in ("landing", "log", "state", "ckpt"))
+    _stage(paths, landing)
+
+    real_write = ST.write_version
+    calls = {"n": 0}
+
+    def failing_write(df, table_dir, version):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated executor loss after the log append")
+        return real_write(df, table_dir, version)
+
+    monkeypatch.setattr(SC.ST, "write_version", failing_write)
+    stream = SC.read_landing_stream(spark, landing, max_files_per_trigger=1)
+    try:
+        run_until_caught_up(lambda: SC.start_collect_incremental(stream, log_dir, state_dir, ckpt))
+        raise AssertionError("the first run should have failed")
+    except Exception as exc:
+        assert "simulated executor loss" in str(exc)
+    monkeypatch.setattr(SC.ST, "write_version", real_write)
+    stream = SC.read_landing_stream(spark, landing, max_files_per_trigger=1)
+    run_until_caught_up(lambda: SC.start_collect_incremental(stream, log_dir, state_dir, ckpt))
+
+    from vidpulse.sources.tables import read_api_responses
+
+    collected = A.collect_observations(read_api_responses(spark, src))
+    log = ST.read_log_table(spark, log_dir).select("seq").collect()
+    assert sorted(r.seq for r in log) == sorted(r.seq for r in collected.collect())
+    assert _norm(SC.read_state(spark, state_dir).collect()) == _norm(SC.newest_by_seq(collected).collect())
+
+
+def test_scan_of_empty_table_is_empty(spark, scratch):
+    from vidpulse.schema import LOG_SCHEMA
+
+    path = os.path.join(scratch, "empty_log")
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(path)
+    df = scan_observations(spark, path)
+    assert df.collect() == [] and df.columns[0] == "seq"
+    assert TR.trend_per_video(clean_observations(df)).collect() == []

@@ -93,3 +93,18 @@ def test_reports_round_trip(spark, scratch):
     folder = os.path.join(scratch, "analytics_20250102_030405", "dataset_clean")
     back = ST.read_csv_report(spark, folder, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_scan_reads_csv_and_json_exports_alike(spark, data_root, scratch):
+    from vidpulse.sources.tables import (CSV_WRITE_OPTIONS, read_log, scan_observations,
+                                         table_path)
+
+    src = table_path(os.path.join(data_root, "odd"), "video_log")
+    stored = read_log(spark, src)
+    as_text = stored.select([F.col(c).cast("string") for c in stored.columns])
+    as_text.write.options(**CSV_WRITE_OPTIONS).csv(os.path.join(scratch, "csv"))
+    as_text.write.json(os.path.join(scratch, "json"))
+    want = sorted(scan_observations(spark, src).collect(), key=repr)
+    for fmt in ("csv", "json"):
+        got = sorted(scan_observations(spark, os.path.join(scratch, fmt), fmt).collect(), key=repr)
+        assert [repr(r) for r in got] == [repr(r) for r in want], fmt

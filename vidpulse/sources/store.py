@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from vidpulse.functions.text import parse_time
 from vidpulse.operators.ranking import global_rank
+from vidpulse.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
@@ -154,25 +155,6 @@ def append_observations(rows: DataFrame, log_dir: str, batch_id: int,
 
 # -- CSV reports -------------------------------------------------------------------------
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "dateFormat": "yyyy-MM-dd",
-}
-
-# Reading back: an unquoted empty field is null and a quoted one ("") is the empty string.
-# The parser reports unquoted empties as its null marker, so a marker that never occurs in
-# text keeps the two apart.
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "emptyValue": "",
-                    "nullValue": "\u0000"}
-
-
 def write_csv_report(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write one headed CSV report; quoting and escaping follow RFC 4180 (quotes doubled).
 

@@ -18,6 +18,26 @@ from vidpulse.schema import (ADS_SCHEMA, API_SCHEMA, BATCH_SCHEMA, FEED_SCHEMA,
 
 FORMATS = ("parquet", "csv", "json")
 
+# CSV as written and read by this library: RFC 4180 quoting (inner quotes doubled), spaces
+# kept, nulls as empty fields and empty text as "".
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "dateFormat": "yyyy-MM-dd",
+}
+
+# Reading back: an unquoted empty field is null and a quoted one ("") is the empty string.
+# The parser reports unquoted empties as its null marker, so a marker that never occurs in
+# text keeps the two apart.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "emptyValue": "",
+                    "nullValue": "\u0000"}
+
 
 def table_path(base_dir: str, name: str) -> str:
     """The Parquet file or folder of table ``name`` inside ``base_dir``."""
@@ -35,9 +55,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     reader = spark.read.schema(as_text)
     if fmt == "csv":
-        df = reader.options(header=True, escape='"', multiLine=True, emptyValue="",
-                            ignoreLeadingWhiteSpace=False,
-                            ignoreTrailingWhiteSpace=False).csv(path)
+        df = reader.options(**CSV_READ_OPTIONS).csv(path)
     else:
         df = reader.json(path)
     return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name)
