@@ -35,11 +35,13 @@ def report_folder(out_dir: str, run_ts: dt.datetime) -> str:
 
 def write_reports(clean_dataset: DataFrame, video_trend: DataFrame, keyword_trend: DataFrame,
                   out_dir: str, run_ts: dt.datetime | None = None,
-                  single_file: bool = False) -> DataFrame:
+                  single_file: bool = False, count_written: bool = True) -> DataFrame:
     """Write the three reports as headed CSV under one timestamped folder.
 
-    Returns one row per report: its name, its header line and its data-row count, both read
-    back from what was written (so the round trip is checked, not assumed).
+    Returns one row per report: its name, its header line (read from the written files) and
+    its data-row count. With ``count_written`` the count is read back from the CSV, so the
+    round trip is checked; without it the source is counted, which is cheaper when the
+    sources are already materialized.
     """
     spark = clean_dataset.sparkSession
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
@@ -49,7 +51,7 @@ def write_reports(clean_dataset: DataFrame, video_trend: DataFrame, keyword_tren
         path = os.path.join(folder, name)
         ST.write_csv_report(df, path, single_file)
         header = spark.read.text(path).first()
-        count = ST.read_csv_report(spark, path, df.schema).count()
+        count = (ST.read_csv_report(spark, path, df.schema) if count_written else df).count()
         rows.append((name, header["value"] if header else ",".join(df.columns), count))
     return spark.createDataFrame(rows, "report string, header string, rows bigint")
 
@@ -80,7 +82,7 @@ def run_analytics(raw: DataFrame, out_dir: str, run_ts: dt.datetime | None = Non
         log.info("validation summary: %s", summary.asDict() if summary else {})
         dataset = top2.where(F.col("_rn") == 1).drop("_rn")
         written = write_reports(dataset, TR.trend_from_newest_two(top2), TR.trend_from_sums(sums),
-                                out_dir, run_ts)
+                                out_dir, run_ts, count_written=False)
         for row in TR.top_videos(TR.trend_from_newest_two(top2, sort=False), top_k).collect():
             log.info("top video %s", row.asDict())
         for row in TR.top_keywords(TR.trend_from_sums(sums, sort=False), top_k).collect():
