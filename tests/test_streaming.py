@@ -182,3 +182,16 @@ def test_scan_of_empty_table_is_empty(spark, scratch):
     df = scan_observations(spark, path)
     assert df.collect() == [] and df.columns[0] == "seq"
     assert TR.trend_per_video(clean_observations(df)).collect() == []
+
+
+def test_streams_over_an_empty_log(spark, scratch):
+    from vidpulse.plans import streams
+    from vidpulse.schema import LOG_SCHEMA
+
+    tables = os.path.join(scratch, "tables")
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(os.path.join(tables, "video_log.parquet"))
+    latest = streams.stream_latest_per_video(spark, tables)
+    assert latest.collect() == [] and latest.columns[:2] == ["video_id", "seq"]
+    counts = streams.stream_snapshot_counts(spark, tables)
+    assert counts.collect() == [] and counts.columns == ["snapshot", "keyword", "observations", "views_sum"]
+    assert streams.stream_trend_per_video(spark, tables).collect() == []

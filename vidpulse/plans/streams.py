@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vidpulse.schema import LOG_SCHEMA
 from vidpulse.session import fresh_dir, use_utc
 from vidpulse.sources import store as ST
 from vidpulse.sources import tables as S
@@ -26,7 +27,20 @@ def _glob(name: str) -> str:
     return f"{name}.parquet"
 
 
+def _empty_log(spark: SparkSession) -> DataFrame:
+    return S.rename_log(spark.createDataFrame([], LOG_SCHEMA))
+
+
+def _newest_or_empty(spark: SparkSession, table_dir: str, empty: DataFrame) -> DataFrame:
+    """The newest version of a stream's table, or ``empty`` (same schema) when the stream
+    had nothing to process."""
+    if ST.latest_version(spark, table_dir) is None:
+        return empty
+    return ST.read_version(spark, table_dir).select(*empty.columns)
+
+
 def collect_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collector as a stream: append the log, upsert the state, resume safely."""
     use_utc(spark)
     root = fresh_dir(spark, "collect_incremental")
     landing = SC.read_landing_stream(spark, tables_dir, _glob("api_responses"))
@@ -37,6 +51,7 @@ def collect_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_upsert_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State rows applied as a stream of batches, ending as one batch upsert would."""
     use_utc(spark)
     root = fresh_dir(spark, "stream_upsert_state")
     initial = S.read_state(spark, S.table_path(tables_dir, "video_state"))
@@ -48,26 +63,29 @@ def stream_upsert_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_latest_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video's newest clean row kept current while the log streams in."""
     use_utc(spark)
     root = fresh_dir(spark, "stream_latest_per_video")
     raw = SL.read_log_stream(spark, tables_dir, _glob("video_log"))
     table_dir = os.path.join(root, "latest")
     run_until_caught_up(lambda: SL.start_latest_per_video(
         raw, table_dir, os.path.join(root, "_checkpoint")))
-    return ST.read_version(spark, table_dir)
+    return _newest_or_empty(spark, table_dir, SL.latest_per_video_stream(_empty_log(spark)))
 
 
 def stream_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute snapshot and keyword, running counts and view sums."""
     use_utc(spark)
     root = fresh_dir(spark, "stream_snapshot_counts")
     raw = SL.read_log_stream(spark, tables_dir, _glob("video_log"))
     table_dir = os.path.join(root, "counts")
     run_until_caught_up(lambda: SL.start_snapshot_counts(
         raw, table_dir, os.path.join(root, "_checkpoint")))
-    return ST.read_version(spark, table_dir)
+    return _newest_or_empty(spark, table_dir, SL.snapshot_counts_stream(_empty_log(spark)))
 
 
 def stream_trend_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-video trend kept current while the log streams in."""
     use_utc(spark)
     root = fresh_dir(spark, "stream_trend_per_video")
     raw = SL.read_log_stream(spark, tables_dir, _glob("video_log"))
@@ -78,6 +96,7 @@ def stream_trend_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed bodies ingested as a stream: records to a table, failures aside."""
     use_utc(spark)
     root = fresh_dir(spark, "stream_feed_ingest")
     feeds = SF.read_feed_stream(spark, tables_dir, _glob("feed_responses"))
