@@ -144,3 +144,22 @@ def test_run_analytics_counts(spark, raw, scratch):
     assert rows == {"dataset_clean": 7, "trend_per_video": 6, "trend_per_keyword": 3}
     empty = raw.where("seq < 0")
     assert run_analytics(empty, scratch).collect() == []
+
+
+def test_compare_snapshots_matches_keyword_trend(raw):
+    clean = clean_observations(raw)
+    stats = TR.keyword_stats(clean)
+    pair = TR.latest_snapshots(clean).collect()[0]
+    now = stats.where(stats.snapshot == pair.snap_now)
+    prev = stats.where(stats.snapshot == pair.snap_prev)
+    got = {r.keyword: (r.views_pct, r.likes_pct, r.er_pct, r.n_prev) for r in TR.compare_snapshots(now, prev).collect()}
+    want = {r.keyword: (r.views_pct, r.likes_pct, r.er_pct, r.n_prev) for r in TR.trend_per_keyword(clean).collect()}
+    assert got == want
+
+
+def test_positional_deltas_pair_by_video(raw):
+    from vidpulse.operators import recent as R
+
+    clean = clean_observations(raw)
+    assert sorted(R.positional_deltas(clean, n=2, pair_by="video").collect()) == \
+        sorted(R.video_pair_deltas(clean, n=2).collect())

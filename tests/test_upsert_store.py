@@ -33,6 +33,8 @@ def test_upsert_last_arrival_wins(spark):
     assert sorted(r for r in again.collect() if r.video_id) == sorted(r for r in out if r.video_id)
     counts = upsert_counts(current, batch).collect()[0]
     assert (counts.added, counts.updated, counts.ignored) == (2, 2, 0)
+    old = upsert_counts(current, batch, compat=True).collect()[0]
+    assert (old.added, old.updated, old.ignored) == (4, 0, 0)
 
 
 def test_upsert_counts_with_rejected(spark):

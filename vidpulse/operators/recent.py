@@ -60,13 +60,19 @@ def recent_slices(clean: DataFrame, n: int = 10, keyword: str | None = None,
     )
 
 
-def positional_deltas(clean: DataFrame, n: int = 10, keyword: str | None = None) -> DataFrame:
+def positional_deltas(clean: DataFrame, n: int = 10, keyword: str | None = None,
+                      pair_by: str = "position") -> DataFrame:
     """Pair the i-th newest row of a keyword with the i-th row of its previous slice.
 
     Pairs exist only where both slices have position i. ``d_*`` are latest minus previous;
     both video ids are shown because the pair may hold two different videos. Built with
-    ``lead(n)`` over the same window instead of a join.
+    ``lead(n)`` over the same window instead of a join. ``pair_by="video"`` pairs rows by
+    video id instead (see ``video_pair_deltas``).
     """
+    if pair_by == "video":
+        return video_pair_deltas(clean, n, keyword)
+    if pair_by != "position":
+        raise ValueError("pair_by must be 'position' or 'video'")
     w = _keyword_window()
     ranked = _ranked(clean, n, keyword, False)
     ahead = {f"_p_{c}": F.lead(c, n).over(w) for c in ("seq", "video_id", "views", "likes", "comments")}

@@ -189,6 +189,30 @@ def _pair_keyword_sums(now: DataFrame, prev: DataFrame) -> DataFrame:
     return out.select(*TREND_PER_KEYWORD_COLUMNS)
 
 
+def compare_snapshots(now: DataFrame, prev: DataFrame) -> DataFrame:
+    """Left-join keyword statistics of one snapshot (``now``) to those of an earlier one.
+
+    Both inputs are ``keyword_stats`` rows (``keyword, views_mean, likes_mean, er_mean, n``,
+    plus ``snapshot``). Keywords new in ``now`` get null baselines and 0.0 changes; keywords
+    seen only in ``prev`` vanish. Keywords match null-safely, so a null keyword pairs with a
+    null keyword.
+    """
+    n, p = now.alias("n"), prev.alias("p")
+    joined = n.join(p, F.col("n.keyword").eqNullSafe(F.col("p.keyword")), "left")
+    out = joined.select(
+        F.col("n.keyword").alias("keyword"),
+        F.col("n.views_mean").alias("views_now"), F.col("n.likes_mean").alias("likes_now"),
+        F.col("n.er_mean").alias("er_now"), F.col("n.n").alias("n_now"),
+        F.col("p.views_mean").alias("views_prev"), F.col("p.likes_mean").alias("likes_prev"),
+        F.col("p.er_mean").alias("er_prev"), F.col("p.n").alias("n_prev"),
+        F.col("p.snapshot").alias("snap_prev"), F.col("n.snapshot").alias("snap_now"))
+    return out.withColumns({
+        "views_pct": pct_change("views_now", "views_prev"),
+        "likes_pct": pct_change("likes_now", "likes_prev"),
+        "er_pct": pct_change("er_now", "er_prev"),
+    }).select(*TREND_PER_KEYWORD_COLUMNS)
+
+
 def trend_per_keyword(clean: DataFrame, grain: str = "minute", scope: str = "global",
                       compat: bool = False, sort: bool = True) -> DataFrame:
     """Per keyword, mean metrics in the latest snapshot against the one before.

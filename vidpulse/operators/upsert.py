@@ -42,13 +42,15 @@ def upsert_videos(current: DataFrame, batch: DataFrame, rejected: Column | None
 
 
 def upsert_counts(current: DataFrame, batch: DataFrame, rejected: Column | None = None,
-                  order: str = "arrival") -> DataFrame:
+                  order: str = "arrival", compat: bool = False) -> DataFrame:
     """One row: ``added``, ``updated`` and ``ignored`` batch rows.
 
     Rows matching ``rejected`` are ignored. Among accepted rows, a row is added when its id
     is null, or is absent from ``current`` and not seen in an earlier accepted row; every
     other accepted row is an update. So ``added + updated + ignored`` is the batch size.
     Per id, the batch is reduced to ``(rows, present)`` before anything is compared.
+    ``compat=True`` counts the way the old collector did, which could not tell an update from
+    an insert: every accepted row is ``added`` and ``updated`` is 0.
     """
     flag = F.coalesce(rejected, F.lit(False)) if rejected is not None else F.lit(False)
     tagged = batch.withColumn("_rej", flag)
@@ -65,6 +67,11 @@ def upsert_counts(current: DataFrame, batch: DataFrame, rejected: Column | None
         F.count_if(F.col("_rej")).alias("ignored"),
         F.count_if(~F.col("_rej") & F.col("video_id").isNull()).alias("_null_rows"))
     both = id_counts.withColumn("_k", F.lit(1)).join(row_counts.withColumn("_k", F.lit(1)), "_k")
+    if compat:
+        return both.select(
+            (F.col("_null_rows") + F.col("_id_rows")).cast("bigint").alias("added"),
+            F.lit(0).cast("bigint").alias("updated"),
+            F.col("ignored").cast("bigint").alias("ignored"))
     return both.select(
         (F.col("_null_rows") + F.col("_new_ids")).cast("bigint").alias("added"),
         (F.col("_id_rows") - F.col("_new_ids")).cast("bigint").alias("updated"),
