@@ -57,7 +57,8 @@ def test_latest_and_trend_streams_equal_batch_after_restarts(spark, data_root, s
         stream = SL.read_log_stream(spark, landing, max_files_per_trigger=1)
         run_until_caught_up(lambda: SL.start_latest_per_video(stream, latest_dir, os.path.join(scratch, "c1")))
         stream = SL.read_log_stream(spark, landing, max_files_per_trigger=1)
-        run_until_caught_up(lambda: SL.start_trend_per_video(stream, pairs_dir, os.path.join(scratch, "c2")))
+        run_until_caught_up(lambda: SL.start_trend_per_video(stream, pairs_dir, os.path.join(scratch, "c2"),
+                                                             compact_every=3))
     clean = clean_observations(scan_observations(spark, src))
     expected = L.rebuild_state_from_log(clean)
     got = ST.read_version(spark, latest_dir).select(*expected.columns)
@@ -72,17 +73,16 @@ def test_upsert_stream_equals_batch_and_survives_retry(spark, data_root, scratch
     initial = read_state(spark, table_path(base, "video_state"))
     _stage(paths[:2], landing)
     stream = SS.read_batch_stream(spark, landing, max_files_per_trigger=1)
-    run_until_caught_up(lambda: SS.start_upsert_state(initial, stream, state_dir, ckpt))
+    run_until_caught_up(lambda: SS.start_upsert_state(initial, stream, state_dir, ckpt, compact_every=2))
     # A batch retried after a failure rewrites its own version from the same input.
     latest = ST.latest_version(spark, state_dir)
-    before = _norm(ST.read_version(spark, state_dir, latest).collect())
-    prev = ST.read_version(spark, state_dir, latest - 1)
+    before = _norm(SS.read_state(spark, state_dir).collect())
     last_file = read_batch(spark, os.path.join(landing, os.path.basename(paths[1])))
-    ST.write_version(SS.merge_state(prev, last_file), state_dir, latest)
-    assert _norm(ST.read_version(spark, state_dir, latest).collect()) == before
+    ST.write_change(SS.reduce_state(SS.incoming(last_file)), state_dir, latest)
+    assert _norm(SS.read_state(spark, state_dir).collect()) == before
     _stage(paths[2:], landing)
     stream = SS.read_batch_stream(spark, landing, max_files_per_trigger=1)
-    run_until_caught_up(lambda: SS.start_upsert_state(initial, stream, state_dir, ckpt))
+    run_until_caught_up(lambda: SS.start_upsert_state(initial, stream, state_dir, ckpt, compact_every=2))
     expected = upsert_videos(initial, read_batch(spark, table_path(base, "state_batch")))
     assert _norm(SS.read_state(spark, state_dir).collect()) == _norm(expected.collect())
 
@@ -95,7 +95,8 @@ def test_collect_incremental_restart_and_replay(spark, data_root, scratch):
     for chunk in (paths[:2], paths[2:]):
         _stage(chunk, landing)
         stream = SC.read_landing_stream(spark, landing, max_files_per_trigger=1)
-        run_until_caught_up(lambda: SC.start_collect_incremental(stream, log_dir, state_dir, ckpt))
+        run_until_caught_up(lambda: SC.start_collect_incremental(stream, log_dir, state_dir, ckpt,
+                                                                 compact_every=2))
     # A request landing again later is not processed twice.
     replay = os.path.join(scratch, "replay.parquet")
     pq.write_table(pq.read_table(src).slice(0, 5), replay)
@@ -146,7 +147,7 @@ def test_collect_incremental_survives_crash_mid_batch(spark, data_root, scratch,
     landing, log_dir, state_dir, ckpt = (os.path.join(scratch, n) for n in ("landing", "log", "state", "ckpt"))
     _stage(paths, landing)
 
-    real_write = ST.write_version
+    real_write = ST.write_change
     calls = {"n": 0}
 
     def failing_write(df, table_dir, version):
@@ -155,14 +156,14 @@ def test_collect_incremental_survives_crash_mid_batch(spark, data_root, scratch,
             raise RuntimeError("simulated executor loss after the log append")
         return real_write(df, table_dir, version)
 
-    monkeypatch.setattr(SC.ST, "write_version", failing_write)
+    monkeypatch.setattr(SC.ST, "write_change", failing_write)
     stream = SC.read_landing_stream(spark, landing, max_files_per_trigger=1)
     try:
         run_until_caught_up(lambda: SC.start_collect_incremental(stream, log_dir, state_dir, ckpt))
         raise AssertionError("the first run should have failed")
     except Exception as exc:
         assert "simulated executor loss" in str(exc)
-    monkeypatch.setattr(SC.ST, "write_version", real_write)
+    monkeypatch.setattr(SC.ST, "write_change", real_write)
     stream = SC.read_landing_stream(spark, landing, max_files_per_trigger=1)
     run_until_caught_up(lambda: SC.start_collect_incremental(stream, log_dir, state_dir, ckpt))
 

@@ -26,27 +26,46 @@ from vidpulse.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
-                               T.StructField("path", T.StringType())])
+                               T.StructField("path", T.StringType()),
+                               T.StructField("kind", T.StringType())])
+BASE, CHANGE = "base", "change"
 
 
-def _version_path(table_dir: str, version: int) -> str:
-    return os.path.join(table_dir, f"v={version}")
+def _version_path(table_dir: str, version: int, kind: str = BASE) -> str:
+    folder = "changes" if kind == CHANGE else ""
+    return os.path.join(table_dir, folder, f"v={version}")
+
+
+def _commit(spark: SparkSession, table_dir: str, version: int, path: str, kind: str) -> None:
+    commit = spark.createDataFrame([(int(version), path, kind)], _COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").json(os.path.join(table_dir, _COMMITS))
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of the table in ``table_dir`` and commit it."""
-    spark = df.sparkSession
+    """Write ``df`` as the complete version ``version`` of the table and commit it."""
     path = _version_path(table_dir, version)
     df.write.mode("overwrite").parquet(path)
-    commit = spark.createDataFrame([(int(version), path)], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").json(os.path.join(table_dir, _COMMITS))
+    _commit(df.sparkSession, table_dir, version, path, BASE)
+    return path
+
+
+def write_change(df: DataFrame, table_dir: str, version: int) -> str:
+    """Write ``df`` as the changes that make version ``version`` from the one before it.
+
+    Readers combine the newest complete version with the later changes (``read_merged``),
+    so a stream writes per micro-batch only what the batch changed.
+    """
+    path = _version_path(table_dir, version, CHANGE)
+    df.write.mode("overwrite").parquet(path)
+    _commit(df.sparkSession, table_dir, version, path, CHANGE)
     return path
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed ``(version, path)`` rows of a versioned table (empty if none)."""
+    """The committed ``(version, path, kind)`` rows of a versioned table (empty if none)."""
     try:
-        return spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(table_dir, _COMMITS)).distinct()
+        rows = spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(table_dir, _COMMITS))
+        return rows.withColumn("kind", F.coalesce("kind", F.lit(BASE))).distinct()
     except Exception as exc:  # a table never written has no commit folder yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], _COMMIT_SCHEMA)
@@ -64,7 +83,7 @@ def latest_version(spark: SparkSession, table_dir: str, at_most: int | None = No
 
 def read_version(spark: SparkSession, table_dir: str, version: int | None = None,
                  schema: T.StructType | None = None) -> DataFrame:
-    """Read one committed version (the newest by default)."""
+    """Read one complete committed version (the newest by default)."""
     if version is None:
         version = latest_version(spark, table_dir)
         if version is None:
@@ -73,6 +92,30 @@ def read_version(spark: SparkSession, table_dir: str, version: int | None = None
     return reader.parquet(_version_path(table_dir, version))
 
 
+def read_merged(spark: SparkSession, table_dir: str, reduce, schema: T.StructType,
+                at_most: int | None = None) -> DataFrame | None:
+    """The table as of version ``at_most`` (newest by default), or None if nothing is committed.
+
+    That is ``reduce`` over the rows of the newest complete version and of every later
+    change. ``reduce`` must be associative (the newest row per key, the top rows per key), so
+    reducing changes batch by batch and reducing them all at once agree. Only the commit
+    list, one small row per version, is read on the driver.
+    """
+    versions = committed_versions(spark, table_dir)
+    if at_most is not None:
+        versions = versions.where(F.col("version") <= at_most)
+    commits = versions.collect()
+    if not commits:
+        return None
+    bases = [c.version for c in commits if c.kind == BASE]
+    start = max(bases) if bases else None
+    paths = sorted({(c.version, c.path) for c in commits
+                    if (c.kind == BASE and c.version == start)
+                    or (c.kind == CHANGE and (start is None or c.version > start))})
+    rows = spark.read.schema(schema).parquet(*[p for _, p in paths])
+    return reduce(rows)
+
+
 # -- observation log ---------------------------------------------------------------------
 
 LOG_TABLE_COLUMNS = ["seq", "video_id", "title", "channel", "published_raw", "views", "likes",

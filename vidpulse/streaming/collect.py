@@ -6,8 +6,10 @@ Running the collector again and again becomes one stream over the landing folder
   ``dropDuplicates`` on ``request_id`` whose state is checkpointed;
 * each micro-batch's observation rows are appended to the date-partitioned log under the
   batch id, so a retried batch replaces its own rows instead of duplicating them;
-* the state table is a versioned table: batch ``b`` merges into the newest version written
-  before it and writes version ``b + 1``, keeping per video the row with the highest ``seq``.
+* the state table keeps per video the row with the highest ``seq``: batch ``b`` writes its
+  own winners as the changes of version ``b + 1`` (a complete version every
+  ``compact_every`` batches), and reading reduces the newest complete version with the later
+  changes, so a batch costs in proportion to its own size.
 """
 
 from __future__ import annotations
@@ -41,8 +43,12 @@ def newest_by_seq(rows: DataFrame) -> DataFrame:
                       for c in COLLECTED_COLUMNS]))
 
 
+COMPACT_EVERY = 20
+
+
 def start_collect_incremental(landing: DataFrame, log_dir: str, state_dir: str,
-                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                              checkpoint: str, available_now: bool = True,
+                              compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the incremental collector over the landing stream ``landing``."""
     spark = landing.sparkSession
     distinct = landing.dropDuplicates(["request_id"])
@@ -51,12 +57,15 @@ def start_collect_incremental(landing: DataFrame, log_dir: str, state_dir: str,
         rows = collect_observations(batch).persist()
         try:
             ST.append_observations(rows, log_dir, batch_id, keep_seq=True)
-            previous = ST.latest_version(spark, state_dir, at_most=batch_id)
-            merged = rows.where(F.col("video_id").isNotNull())
-            if previous is not None:
-                merged = merged.unionByName(
-                    ST.read_version(spark, state_dir, previous, COLLECTED_SCHEMA))
-            ST.write_version(newest_by_seq(merged), state_dir, batch_id + 1)
+            version = batch_id + 1
+            change = newest_by_seq(rows.where(F.col("video_id").isNotNull()))
+            current = (ST.read_merged(spark, state_dir, newest_by_seq, COLLECTED_SCHEMA,
+                                      at_most=batch_id)
+                       if version % compact_every == 0 else None)
+            if current is not None:
+                ST.write_version(newest_by_seq(current.unionByName(change)), state_dir, version)
+            else:
+                ST.write_change(change, state_dir, version)
         finally:
             rows.unpersist()
 
@@ -67,7 +76,7 @@ def start_collect_incremental(landing: DataFrame, log_dir: str, state_dir: str,
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The collector's current state table (empty when nothing was collected yet)."""
-    version = ST.latest_version(spark, state_dir)
-    if version is None:
+    merged = ST.read_merged(spark, state_dir, newest_by_seq, COLLECTED_SCHEMA)
+    if merged is None:
         return spark.createDataFrame([], COLLECTED_SCHEMA)
-    return ST.read_version(spark, state_dir, version, COLLECTED_SCHEMA).select(*COLLECTED_COLUMNS)
+    return merged.select(*COLLECTED_COLUMNS)

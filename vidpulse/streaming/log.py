@@ -6,8 +6,9 @@
 * ``snapshot_counts``: per minute snapshot and keyword, running counts and view sums; no
   watermark, so late rows always count.
 * ``trend_per_video``: the two newest rows per video are kept in a versioned table; each
-  micro-batch merges its rows into the previous version with the group-limited window of the
-  batch operator, so the final trend equals the batch trend.
+  micro-batch writes only its own two newest rows per video as changes (a complete version
+  every ``compact_every`` batches), and reading keeps the two newest of all of them, so the
+  final trend equals the batch trend.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from vidpulse.sources import store as ST
 from vidpulse.sources.tables import rename_log
 from vidpulse.streaming.runner import start_versioned
 
+COMPACT_EVERY = 20
+
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -81,21 +84,26 @@ def _top_two(rows: DataFrame) -> DataFrame:
 
 
 def start_trend_per_video(raw_stream: DataFrame, table_dir: str, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep each video's two newest clean rows in the versioned table ``table_dir``.
 
-    Batch ``b`` reads the newest version written by an earlier batch, merges its own rows and
-    writes version ``b + 1``; a retried batch rewrites the same version from the same input.
+    Batch ``b`` writes version ``b + 1``; a retried batch rewrites the same version from the
+    same input.
     """
     clean_stream = clean_observations(raw_stream).where(F.col("video_id").isNotNull())
     spark = raw_stream.sparkSession
+    schema = clean_schema(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = ST.latest_version(spark, table_dir, at_most=batch_id)
-        rows = batch.select(*CLEAN_COLUMNS)
-        if previous is not None:
-            rows = rows.unionByName(ST.read_version(spark, table_dir, previous))
-        ST.write_version(_top_two(rows), table_dir, batch_id + 1)
+        version = batch_id + 1
+        change = _top_two(batch.select(*CLEAN_COLUMNS))
+        current = (ST.read_merged(spark, table_dir, _top_two, schema, at_most=batch_id)
+                   if version % compact_every == 0 else None)
+        if current is not None:
+            ST.write_version(_top_two(current.unionByName(change)), table_dir, version)
+        else:
+            ST.write_change(change, table_dir, version)
 
     w = (clean_stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -103,12 +111,11 @@ def start_trend_per_video(raw_stream: DataFrame, table_dir: str, checkpoint: str
 
 
 def trend_from_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The per-video trend from the newest two-rows-per-video version."""
-    version = ST.latest_version(spark, table_dir)
-    if version is None:
-        empty = spark.createDataFrame([], clean_schema(spark))
-        return trend_per_video(empty)
-    return trend_per_video(ST.read_version(spark, table_dir, version))
+    """The per-video trend from the two-rows-per-video table."""
+    rows = ST.read_merged(spark, table_dir, _top_two, clean_schema(spark))
+    if rows is None:
+        rows = spark.createDataFrame([], clean_schema(spark))
+    return trend_per_video(rows)
 
 
 def clean_schema(spark: SparkSession):
