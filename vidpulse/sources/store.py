@@ -1,20 +1,24 @@
-"""Writers: versioned tables, the date-partitioned observation log and CSV reports.
-
-No table format with MERGE (Delta, Iceberg) is assumed. Instead:
-
-* A versioned table is a folder of complete Parquet snapshots ``v=<n>/`` plus a commit log
-  ``_commits/`` (JSON rows ``version, path``). A version becomes visible only after its data
-  is fully written and its commit row appended, so readers never see half a version, and an
-  older version stays readable. Writing a version number again overwrites it with the same
-  content, which makes retried writes harmless.
-* The observation log is Parquet partitioned by ``collected_date`` and by the writing
-  ``batch``. Appends overwrite only their own ``batch`` partitions (dynamic partition
-  overwrite), so a retried append never duplicates rows.
+"""Writers: versioned tables, batch-keyed tables (the observation log) and CSV reports.
+
+No table format with MERGE (Delta, Iceberg) is assumed, and nothing is ever overwritten or
+deleted. Every write goes to a new attempt folder and becomes visible only when a row naming
+that folder is appended to the table's commit log (``_commits/``, JSON rows ``version, path,
+kind, committed_at``). Readers take, for each version, the most recently committed attempt.
+So readers never see half a write, older versions stay readable, and a retried write simply
+commits a newer attempt of the same version instead of adding to it.
+
+* A versioned table holds complete versions (``base``) and, for streams, per-batch
+  ``change`` sets that readers reduce together with the newest complete version.
+* A batch-keyed table (the observation log, ingested feed records) is the union of the
+  latest committed attempt of every batch; each attempt can be partitioned, the log by
+  ``collected_date``.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,26 +31,37 @@ from vidpulse.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
                                T.StructField("path", T.StringType()),
-                               T.StructField("kind", T.StringType())])
-BASE, CHANGE = "base", "change"
+                               T.StructField("kind", T.StringType()),
+                               T.StructField("committed_at", T.LongType())])
+BASE, CHANGE, BATCH = "base", "change", "batch"
+_FOLDERS = {BASE: "versions", CHANGE: "changes", BATCH: "batches"}
 
 
-def _version_path(table_dir: str, version: int, kind: str = BASE) -> str:
-    folder = "changes" if kind == CHANGE else ""
-    return os.path.join(table_dir, folder, f"v={version}")
+def _attempt_path(table_dir: str, version: int, kind: str) -> str:
+    return os.path.join(table_dir, _FOLDERS[kind], f"version-{version}", f"attempt-{uuid.uuid4().hex}")
 
 
-def _commit(spark: SparkSession, table_dir: str, version: int, path: str, kind: str) -> None:
-    commit = spark.createDataFrame([(int(version), path, kind)], _COMMIT_SCHEMA)
+def _commit(spark: SparkSession, table_dir: str, version: int, path: str | None,
+            kind: str) -> None:
+    row = (int(version), path, kind, time.time_ns() // 1000)
+    commit = spark.createDataFrame([row], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").json(os.path.join(table_dir, _COMMITS))
 
 
+def _write_attempt(df: DataFrame, table_dir: str, version: int, kind: str,
+                   partition_by: list[str] | None = None) -> str:
+    path = _attempt_path(table_dir, version, kind)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    _commit(df.sparkSession, table_dir, version, path, kind)
+    return path
+
+
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     """Write ``df`` as the complete version ``version`` of the table and commit it."""
-    path = _version_path(table_dir, version)
-    df.write.mode("overwrite").parquet(path)
-    _commit(df.sparkSession, table_dir, version, path, BASE)
-    return path
+    return _write_attempt(df, table_dir, version, BASE)
 
 
 def write_change(df: DataFrame, table_dir: str, version: int) -> str:
@@ -55,21 +70,21 @@ def write_change(df: DataFrame, table_dir: str, version: int) -> str:
     Readers combine the newest complete version with the later changes (``read_merged``),
     so a stream writes per micro-batch only what the batch changed.
     """
-    path = _version_path(table_dir, version, CHANGE)
-    df.write.mode("overwrite").parquet(path)
-    _commit(df.sparkSession, table_dir, version, path, CHANGE)
-    return path
+    return _write_attempt(df, table_dir, version, CHANGE)
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed ``(version, path, kind)`` rows of a versioned table (empty if none)."""
+    """One row per committed version: ``version, path, kind`` of its latest attempt."""
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(table_dir, _COMMITS))
-        return rows.withColumn("kind", F.coalesce("kind", F.lit(BASE))).distinct()
+        rows.limit(0).collect()
     except Exception as exc:  # a table never written has no commit folder yet
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], _COMMIT_SCHEMA)
+            return spark.createDataFrame([], _COMMIT_SCHEMA).drop("committed_at")
         raise
+    latest = F.max_by(F.struct("path", "kind"), F.struct("committed_at", F.coalesce("path", F.lit(""))))
+    return (rows.groupBy("version").agg(latest.alias("_c"))
+            .select("version", F.col("_c.path").alias("path"), F.col("_c.kind").alias("kind")))
 
 
 def latest_version(spark: SparkSession, table_dir: str, at_most: int | None = None) -> int | None:
@@ -83,13 +98,15 @@ def latest_version(spark: SparkSession, table_dir: str, at_most: int | None = No
 
 def read_version(spark: SparkSession, table_dir: str, version: int | None = None,
                  schema: T.StructType | None = None) -> DataFrame:
-    """Read one complete committed version (the newest by default)."""
-    if version is None:
-        version = latest_version(spark, table_dir)
-        if version is None:
-            raise FileNotFoundError(f"no committed version in {table_dir}")
+    """Read one complete committed version (the newest complete one by default)."""
+    versions = committed_versions(spark, table_dir).where(F.col("kind") == BASE)
+    if version is not None:
+        versions = versions.where(F.col("version") == version)
+    row = versions.orderBy(F.col("version").desc()).first()
+    if row is None:
+        raise FileNotFoundError(f"no committed complete version in {table_dir}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(_version_path(table_dir, version))
+    return reader.parquet(row["path"])
 
 
 def read_merged(spark: SparkSession, table_dir: str, reduce, schema: T.StructType,
@@ -109,13 +126,50 @@ def read_merged(spark: SparkSession, table_dir: str, reduce, schema: T.StructTyp
         return None
     bases = [c.version for c in commits if c.kind == BASE]
     start = max(bases) if bases else None
-    paths = sorted({(c.version, c.path) for c in commits
-                    if (c.kind == BASE and c.version == start)
-                    or (c.kind == CHANGE and (start is None or c.version > start))})
+    paths = sorted((c.version, c.path) for c in commits
+                   if (c.kind == BASE and c.version == start)
+                   or (c.kind == CHANGE and (start is None or c.version > start)))
     rows = spark.read.schema(schema).parquet(*[p for _, p in paths])
     return reduce(rows)
 
 
+_BATCH_COLS = ("commit_batch", "commit_attempt")
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int,
+                partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as batch ``batch_id`` of a batch-keyed table; a retried batch replaces
+    the earlier attempt for readers.
+
+    All batches share one Parquet root partitioned by ``partition_by`` and then by batch and
+    attempt, so the table reads as one dataset; rows are only ever appended.
+    """
+    attempt = uuid.uuid4().hex
+    out = df.withColumns({"commit_batch": F.lit(int(batch_id)).cast("bigint"),
+                          "commit_attempt": F.lit(attempt)})
+    (out.write.mode("append").partitionBy(*(partition_by or []), *_BATCH_COLS)
+     .parquet(os.path.join(table_dir, _FOLDERS[BATCH])))
+    _commit(df.sparkSession, table_dir, batch_id, attempt, BATCH)
+    return attempt
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType,
+                 exclude: int | None = None) -> DataFrame:
+    """The rows of the latest committed attempt of every batch (empty if none), optionally
+    without batch ``exclude``. Attempts that were never committed are not read."""
+    commits = committed_versions(spark, table_dir).where(F.col("kind") == BATCH)
+    if exclude is not None:
+        commits = commits.where(F.col("version") != exclude)
+    if commits.isEmpty():
+        return spark.createDataFrame([], schema)
+    full = T.StructType(schema.fields + [T.StructField("commit_batch", T.LongType()),
+                                         T.StructField("commit_attempt", T.StringType())])
+    data = spark.read.schema(full).parquet(os.path.join(table_dir, _FOLDERS[BATCH]))
+    keep = commits.select(F.col("version").alias("commit_batch"),
+                          F.col("path").alias("commit_attempt"))
+    return data.join(keep, list(_BATCH_COLS), "left_semi").select(*schema.fieldNames())
+
+
 # -- observation log ---------------------------------------------------------------------
 
 LOG_TABLE_COLUMNS = ["seq", "video_id", "title", "channel", "published_raw", "views", "likes",
@@ -136,26 +190,12 @@ LOG_TABLE_SCHEMA = T.StructType([
     T.StructField("keyword", T.StringType()),
     T.StructField("collected_raw", T.StringType()),
     T.StructField("collected_date", T.DateType()),
-    T.StructField("batch", T.LongType()),
 ])
 
 
-def _log_exists(spark: SparkSession, log_dir: str) -> bool:
-    try:
-        spark.read.schema(LOG_TABLE_SCHEMA).parquet(log_dir).limit(0).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return False
-        raise
-
-
-def read_log_table(spark: SparkSession, log_dir: str) -> DataFrame:
+def read_log_table(spark: SparkSession, log_dir: str, exclude_batch: int | None = None) -> DataFrame:
     """The whole written log in working names with text counters and ``collected_date``."""
-    if not _log_exists(spark, log_dir):
-        return spark.createDataFrame([], LOG_TABLE_SCHEMA).select(*LOG_TABLE_COLUMNS)
-    df = spark.read.schema(LOG_TABLE_SCHEMA).option("basePath", log_dir).parquet(log_dir)
-    return df.select(*LOG_TABLE_COLUMNS)
+    return read_batches(spark, log_dir, LOG_TABLE_SCHEMA, exclude_batch).select(*LOG_TABLE_COLUMNS)
 
 
 def _as_log_rows(rows: DataFrame) -> DataFrame:
@@ -172,28 +212,25 @@ def _as_log_rows(rows: DataFrame) -> DataFrame:
 
 def append_observations(rows: DataFrame, log_dir: str, batch_id: int,
                         keep_seq: bool = False) -> None:
-    """Append observation rows to the log in ``log_dir``, creating it when absent.
+    """Append observation rows to the log in ``log_dir`` as batch ``batch_id``, partitioned by
+    collection date; the log is created when absent.
 
     New rows get ``seq`` values above every stored one, in the order of their own ``seq``
     (``keep_seq=True`` keeps the given values, for seeding a log from existing rows).
-    Nothing is de-duplicated. Re-running the same ``batch_id`` replaces that batch's rows
-    instead of adding them again.
+    Nothing is de-duplicated. Appending the same ``batch_id`` again replaces that batch's
+    rows instead of adding them a second time.
     """
     spark = rows.sparkSession
     log_rows = _as_log_rows(rows)
     if not keep_seq:
-        # One scalar, read before writing so the write never reads the folder it replaces.
-        top = 0
-        if _log_exists(spark, log_dir):
-            row = (spark.read.schema(LOG_TABLE_SCHEMA).parquet(log_dir)
-                   .where(F.col("batch") != batch_id).agg(F.max("seq").alias("m")).first())
-            top = int(row["m"]) if row is not None and row["m"] is not None else 0
+        # One scalar from the other batches, so a retried batch numbers its rows the same way.
+        row = (read_log_table(spark, log_dir, exclude_batch=batch_id)
+               .agg(F.max("seq").alias("m")).first())
+        top = int(row["m"]) if row is not None and row["m"] is not None else 0
         ranked = global_rank(log_rows, [F.col("seq").asc()], rank_col="_r")
         log_rows = (ranked.withColumn("seq", F.lit(top).cast("bigint") + F.col("_r"))
                     .select(*LOG_TABLE_COLUMNS))
-    (log_rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("collected_date", "batch").parquet(log_dir))
+    write_batch(log_rows, log_dir, batch_id, partition_by=["collected_date"])
 
 
 # -- CSV reports -------------------------------------------------------------------------

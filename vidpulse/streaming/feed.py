@@ -1,18 +1,18 @@
 """Streaming ingestion of dashboard feed bodies.
 
-Each micro-batch writes its records and its failed bodies under its batch id (dynamic
-partition overwrite), so a retried batch replaces its own output and a restart never
+Each micro-batch writes its records and its failed bodies as that batch of two batch-keyed
+tables, so a retried batch replaces its own output for readers and a restart never
 duplicates records.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vidpulse.schema import FEED_SCHEMA
+from vidpulse.sources import store as ST
 from vidpulse.sources.feed import RECORD_COLUMNS, feed_errors, parse_feed
 
 
@@ -27,12 +27,6 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return reader.parquet(folder)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
-
-
 def start_feed_ingest(feeds: DataFrame, records_dir: str, errors_dir: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Start ingesting ``feeds``: records of ``ok`` bodies to ``records_dir``, bodies that
@@ -40,8 +34,8 @@ def start_feed_ingest(feeds: DataFrame, records_dir: str, errors_dir: str, check
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch(parse_feed(batch), records_dir, batch_id)
-            _write_batch(feed_errors(batch), errors_dir, batch_id)
+            ST.write_batch(parse_feed(batch), records_dir, batch_id)
+            ST.write_batch(feed_errors(batch), errors_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -64,7 +58,6 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("keyword", T.StringType()),
     T.StructField("collected_raw", T.StringType()),
     T.StructField("engagement_rate", T.DoubleType()),
-    T.StructField("batch", T.LongType()),
 ])
 
 ERROR_SCHEMA = T.StructType([
@@ -72,26 +65,14 @@ ERROR_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("kind", T.StringType()),
     T.StructField("message", T.StringType()),
-    T.StructField("batch", T.LongType()),
 ])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def read_records(spark: SparkSession, records_dir: str) -> DataFrame:
     """All ingested records."""
-    return _read_or_empty(spark, records_dir, RECORD_SCHEMA).select(*RECORD_COLUMNS)
+    return ST.read_batches(spark, records_dir, RECORD_SCHEMA).select(*RECORD_COLUMNS)
 
 
 def read_errors(spark: SparkSession, errors_dir: str) -> DataFrame:
     """All failed bodies."""
-    return _read_or_empty(spark, errors_dir, ERROR_SCHEMA).drop("batch")
+    return ST.read_batches(spark, errors_dir, ERROR_SCHEMA)
