@@ -110,3 +110,21 @@ def test_scan_reads_csv_and_json_exports_alike(spark, data_root, scratch):
     for fmt in ("csv", "json"):
         got = sorted(scan_observations(spark, os.path.join(scratch, fmt), fmt).collect(), key=repr)
         assert [repr(r) for r in got] == [repr(r) for r in want], fmt
+
+
+def test_attached_log_is_read_not_copied(spark, data_root, scratch):
+    from vidpulse.sources.tables import read_log, table_path
+
+    stored = table_path(os.path.join(data_root, "sf0.001"), "video_log")
+    log = os.path.join(scratch, "log")
+    ST.attach_stored_log(spark, log, stored)
+    batch = _obs(spark, [(2000, 7, "2025-01-02T10:00:00+00:00"), (1000, 8, "2025-01-02 11:00:00")])
+    ST.append_observations(batch, log, 1)
+    ST.append_observations(batch, log, 1)
+    rows = ST.read_log_table(spark, log)
+    n_stored = read_log(spark, stored).count()
+    top = read_log(spark, stored).agg(F.max("id")).first()[0]
+    assert rows.count() == n_stored + 2
+    new = sorted((r.seq, r.views) for r in rows.where(F.col("seq") > top).collect())
+    assert new == [(top + 1, "8"), (top + 2, "7")]
+    assert not os.path.exists(os.path.join(log, "versions"))

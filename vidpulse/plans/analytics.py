@@ -98,35 +98,35 @@ def collected_log_rows(responses: DataFrame) -> DataFrame:
     return A.collect_observations(responses, style="seconds", digits=2)
 
 
-def seed_log(raw: DataFrame, log_dir: str) -> None:
-    """Create the written log from existing raw rows, keeping their ids (batch 0)."""
-    ST.append_observations(raw, log_dir, batch_id=0, keep_seq=True)
+def _start_log(spark: SparkSession, log_dir: str, stored_log: str | None) -> None:
+    """Attach the stored log to a log that has nothing committed yet."""
+    if stored_log is not None and ST.latest_version(spark, log_dir) is None:
+        ST.attach_stored_log(spark, log_dir, stored_log)
 
 
-def collect_and_compare(raw: DataFrame, responses: DataFrame, log_dir: str,
-                        batch_id: int = 1, n: int = 10) -> DataFrame:
+def collect_and_compare(spark: SparkSession, responses: DataFrame, log_dir: str,
+                        stored_log: str | None = None, batch_id: int = 1,
+                        n: int = 10) -> DataFrame:
     """The collector run: append collected rows to the log, then compare recent slices.
 
-    The log in ``log_dir`` starts as ``raw`` (if it does not exist yet) and gets the rows
-    collected from ``responses`` appended as batch ``batch_id`` with ``seq`` above every
-    stored id. Returns, per normalized keyword, the sizes of the latest and previous slices
-    of ``n`` rows and the latest slice's mean rate (2 decimals).
+    The log in ``log_dir`` starts from the stored log at ``stored_log`` (attached, not
+    copied, when the log is new) and gets the rows collected from ``responses`` appended as
+    batch ``batch_id`` with ``seq`` above every stored id. Returns, per normalized keyword,
+    the sizes of the latest and previous slices of ``n`` rows and the latest slice's mean
+    rate (2 decimals).
     """
-    spark = raw.sparkSession
-    if ST.read_log_table(spark, log_dir).isEmpty():
-        seed_log(raw, log_dir)
+    _start_log(spark, log_dir, stored_log)
     ST.append_observations(collected_log_rows(responses), log_dir, batch_id)
     log_rows = ST.read_log_table(spark, log_dir).drop("collected_date")
     return R.slice_sizes(clean_observations(log_rows), n)
 
 
-def append_and_read(raw: DataFrame, responses: DataFrame, log_dir: str,
-                    batch_id: int = 1) -> DataFrame:
-    """Append the collected rows to the log in ``log_dir`` (created from ``raw`` when absent)
-    and return the whole log read back, ``collected_date`` included."""
-    spark = raw.sparkSession
-    if ST.read_log_table(spark, log_dir).isEmpty():
-        seed_log(raw, log_dir)
+def append_and_read(spark: SparkSession, responses: DataFrame, log_dir: str,
+                    stored_log: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Append the collected rows to the log in ``log_dir`` (starting from the stored log at
+    ``stored_log`` when the log is new) and return the whole log read back, ``collected_date``
+    included."""
+    _start_log(spark, log_dir, stored_log)
     ST.append_observations(A.collect_observations(responses), log_dir, batch_id)
     return ST.read_log_table(spark, log_dir)
 

@@ -479,11 +479,11 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected rows appended to the date-partitioned log, read back whole."""
-    return AN.append_and_read(_raw_log(spark, tables_dir), _responses(spark, tables_dir),
-                              fresh_dir(spark, "video_log"))
+    return AN.append_and_read(spark, _responses(spark, tables_dir), fresh_dir(spark, "video_log"),
+                              S.table_path(tables_dir, "video_log"))
 
 
 def collect_and_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected rows appended to the log, then recent slices compared per keyword."""
-    return AN.collect_and_compare(_raw_log(spark, tables_dir), _responses(spark, tables_dir),
-                                  fresh_dir(spark, "video_log"))
+    return AN.collect_and_compare(spark, _responses(spark, tables_dir),
+                                  fresh_dir(spark, "video_log"), S.table_path(tables_dir, "video_log"))

@@ -26,14 +26,14 @@ from pyspark.sql import types as T
 
 from vidpulse.functions.text import parse_time
 from vidpulse.operators.ranking import global_rank
-from vidpulse.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from vidpulse.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_log, rename_log
 
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
                                T.StructField("path", T.StringType()),
                                T.StructField("kind", T.StringType()),
                                T.StructField("committed_at", T.LongType())])
-BASE, CHANGE, BATCH = "base", "change", "batch"
+BASE, CHANGE, BATCH, ATTACHED = "base", "change", "batch", "attached"
 _FOLDERS = {BASE: "versions", CHANGE: "changes", BATCH: "batches"}
 
 
@@ -87,26 +87,28 @@ def committed_versions(spark: SparkSession, table_dir: str) -> DataFrame:
             .select("version", F.col("_c.path").alias("path"), F.col("_c.kind").alias("kind")))
 
 
+def _commits(spark: SparkSession, table_dir: str) -> list:
+    """The committed versions as a list: one small row per version, read in one job."""
+    return committed_versions(spark, table_dir).collect()
+
+
 def latest_version(spark: SparkSession, table_dir: str, at_most: int | None = None) -> int | None:
     """The newest committed version number (at most ``at_most``), or None."""
-    versions = committed_versions(spark, table_dir)
-    if at_most is not None:
-        versions = versions.where(F.col("version") <= at_most)
-    row = versions.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    versions = [c.version for c in _commits(spark, table_dir)
+                if at_most is None or c.version <= at_most]
+    return max(versions) if versions else None
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int | None = None,
                  schema: T.StructType | None = None) -> DataFrame:
     """Read one complete committed version (the newest complete one by default)."""
-    versions = committed_versions(spark, table_dir).where(F.col("kind") == BASE)
-    if version is not None:
-        versions = versions.where(F.col("version") == version)
-    row = versions.orderBy(F.col("version").desc()).first()
-    if row is None:
+    bases = [c for c in _commits(spark, table_dir)
+             if c.kind == BASE and (version is None or c.version == version)]
+    if not bases:
         raise FileNotFoundError(f"no committed complete version in {table_dir}")
+    path = max(bases, key=lambda c: c.version).path
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(row["path"])
+    return reader.parquet(path)
 
 
 def read_merged(spark: SparkSession, table_dir: str, reduce, schema: T.StructType,
@@ -118,10 +120,7 @@ def read_merged(spark: SparkSession, table_dir: str, reduce, schema: T.StructTyp
     reducing changes batch by batch and reducing them all at once agree. Only the commit
     list, one small row per version, is read on the driver.
     """
-    versions = committed_versions(spark, table_dir)
-    if at_most is not None:
-        versions = versions.where(F.col("version") <= at_most)
-    commits = versions.collect()
+    commits = [c for c in _commits(spark, table_dir) if at_most is None or c.version <= at_most]
     if not commits:
         return None
     bases = [c.version for c in commits if c.kind == BASE]
@@ -157,17 +156,21 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType,
                  exclude: int | None = None) -> DataFrame:
     """The rows of the latest committed attempt of every batch (empty if none), optionally
     without batch ``exclude``. Attempts that were never committed are not read."""
-    commits = committed_versions(spark, table_dir).where(F.col("kind") == BATCH)
-    if exclude is not None:
-        commits = commits.where(F.col("version") != exclude)
-    if commits.isEmpty():
+    return _read_batches(spark, table_dir, schema, _commits(spark, table_dir), exclude)
+
+
+def _read_batches(spark: SparkSession, table_dir: str, schema: T.StructType, commits: list,
+                  exclude: int | None = None) -> DataFrame:
+    keep = [(c.version, c.path) for c in commits
+            if c.kind == BATCH and (exclude is None or c.version != exclude)]
+    if not keep:
         return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField("commit_batch", T.LongType()),
                                          T.StructField("commit_attempt", T.StringType())])
     data = spark.read.schema(full).parquet(os.path.join(table_dir, _FOLDERS[BATCH]))
-    keep = commits.select(F.col("version").alias("commit_batch"),
-                          F.col("path").alias("commit_attempt"))
-    return data.join(keep, list(_BATCH_COLS), "left_semi").select(*schema.fieldNames())
+    # One row per committed batch, the same size as the commit list already on the driver.
+    pairs = spark.createDataFrame(keep, "commit_batch bigint, commit_attempt string")
+    return data.join(F.broadcast(pairs), list(_BATCH_COLS), "left_semi").select(*schema.fieldNames())
 
 
 # -- observation log ---------------------------------------------------------------------
@@ -193,9 +196,23 @@ LOG_TABLE_SCHEMA = T.StructType([
 ])
 
 
+def attach_stored_log(spark: SparkSession, log_dir: str, stored_path: str) -> None:
+    """Make an existing stored log (the source layout, in Parquet) the start of the log in
+    ``log_dir`` without copying it: one commit row points at it, and reads convert its rows
+    to the log's shape. Appended batches are written next to it."""
+    _commit(spark, log_dir, -1, stored_path, ATTACHED)
+
+
 def read_log_table(spark: SparkSession, log_dir: str, exclude_batch: int | None = None) -> DataFrame:
-    """The whole written log in working names with text counters and ``collected_date``."""
-    return read_batches(spark, log_dir, LOG_TABLE_SCHEMA, exclude_batch).select(*LOG_TABLE_COLUMNS)
+    """The whole log in working names with text counters and ``collected_date``: the attached
+    stored log, if any, followed by every committed batch."""
+    commits = _commits(spark, log_dir)
+    batches = _read_batches(spark, log_dir, LOG_TABLE_SCHEMA, commits, exclude_batch)
+    batches = batches.select(*LOG_TABLE_COLUMNS)
+    for path in [c.path for c in commits if c.kind == ATTACHED]:
+        stored = rename_log(read_log(spark, path))
+        batches = _as_log_rows(stored).unionByName(batches)
+    return batches
 
 
 def _as_log_rows(rows: DataFrame) -> DataFrame:
