@@ -163,3 +163,13 @@ def test_positional_deltas_pair_by_video(raw):
     clean = clean_observations(raw)
     assert sorted(R.positional_deltas(clean, n=2, pair_by="video").collect()) == \
         sorted(R.video_pair_deltas(clean, n=2).collect())
+
+
+@pytest.mark.parametrize("compat,expected", [(False, {1: "previous", 2: "previous", 3: "previous",
+                                                     4: "current", 5: "current", 6: "current",
+                                                     7: "current"}),
+                                            (True, {1: "previous", 2: "previous", 4: "current",
+                                                    5: "current", 7: "current"})])
+def test_snapshot_rows(raw, compat, expected):
+    rows = TR.snapshot_rows(clean_observations(raw), compat=compat).collect()
+    assert {r.seq: r.tag for r in rows} == expected

@@ -152,13 +152,17 @@ def _tagged_snapshots(latest: DataFrame) -> DataFrame:
     )))
 
 
-def snapshot_rows(clean: DataFrame, grain: str = "minute") -> DataFrame:
+def snapshot_rows(clean: DataFrame, grain: str = "minute", compat: bool = False) -> DataFrame:
     """The rows of the two latest snapshots, tagged ``current`` or ``previous``.
 
     The snapshot pair has two rows by construction, so broadcasting it is bounded.
+    ``compat=True`` matches rows by their unfloored time, as the old reports did, so only
+    rows stamped exactly on the snapshot's start belong to it.
     """
     tags = F.broadcast(_tagged_snapshots(latest_snapshots(clean, grain)))
     rows = _with_snapshot(clean, grain)
+    if compat:
+        rows = rows.where(F.col("collected_at") == F.col("snapshot"))
     return rows.join(tags, "snapshot").select("seq", "video_id", "keyword", "snapshot", "tag")
 
 
