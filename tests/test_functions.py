@@ -104,3 +104,75 @@ def test_utc_time_texts(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r.iso for r in rows] == ["2025-08-01T19:09:54.617230+00:00", "2025-08-01T19:09:54+00:00"]
     assert [r.sec for r in rows] == ["2025-08-01 19:09:54", "2025-08-01 19:09:54"]
+
+
+_WS_CHARS = "\t\n\x0b\x0c\r \x85\xa0 　"
+
+
+def _python_count(text):
+    """The counter rule written out in Python."""
+    import re as _re
+
+    if text is None:
+        return 0
+    t = text.strip(_WS_CHARS)
+    if _re.fullmatch(r"[+-]?[0-9]+", t):
+        v = int(t)
+        return v if -2**63 <= v < 2**63 else 0
+    if _re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        v = float(t)
+        if v != v or abs(v) >= 2**63:
+            return 0
+        return int(v)
+    return 0
+
+
+_counter_text = st.one_of(
+    st.none(),
+    st.integers(-10**12, 10**12).map(str),
+    st.floats(-1e9, 1e9, allow_nan=False).map(repr),
+    st.builds(lambda a, b: f"{a}e{b}", st.integers(-999, 999), st.integers(-5, 5)),
+    st.builds(lambda pad, v: pad + str(v) + pad, st.sampled_from(list(_WS_CHARS) + [""]), st.integers(0, 10**6)),
+    st.sampled_from(["", "n/a", "12.0", "-12.7", "1e3", "1.2.3", "NaN", "inf", "+7", "٣", "0x10"]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_counter_text, min_size=20, max_size=80))
+def test_parse_count_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.n for r in df.select(parse_count("t").alias("n")).collect()]
+    assert got == [_python_count(t) for t in texts]
+
+
+def _python_time(text):
+    import re as _re
+
+    if text is None or not _re.fullmatch(
+            r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)?", text):
+        return None
+    body = _re.sub(r"(Z|\+00:00)$", "", text).replace("T", " ")
+    fmt = "%Y-%m-%d %H:%M:%S.%f" if "." in body else "%Y-%m-%d %H:%M:%S"
+    try:
+        return dt.datetime.strptime(body, fmt)
+    except ValueError:
+        return None
+
+
+_time_text = st.one_of(
+    st.none(),
+    st.builds(lambda y, mo, d, h, mi, s, sep, frac, off: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{off}",
+              st.integers(1990, 2030), st.integers(0, 13), st.integers(0, 32), st.integers(0, 24),
+              st.integers(0, 60), st.integers(0, 60), st.sampled_from([" ", "T", "_"]),
+              st.sampled_from(["", ".5", ".123456", ".1234567", "."]),
+              st.sampled_from(["", "Z", "+00:00", "+01:00", " "])),
+    st.sampled_from(["not a date", "", "01/02/2025", "2025-01-01", "10:00:00"]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_time_text, min_size=20, max_size=80))
+def test_parse_time_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.ts for r in df.select(parse_time("t").alias("ts")).collect()]
+    assert got == [_python_time(t) for t in texts]
