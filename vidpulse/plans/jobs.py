@@ -355,6 +355,16 @@ def ads_platform_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SM.ads_platform_summary(_ads(spark, tables_dir))
 
 
+def channel_share_of_voice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and keyword, each channel's share of observations and views."""
+    return SM.channel_share_of_voice(_clean_log(spark, tables_dir))
+
+
+def ad_video_keyword_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ad-targeted keyword, mean ad CTR beside mean video engagement under it."""
+    return SM.ad_video_keyword_engagement(_ads(spark, tables_dir), _clean_log(spark, tables_dir))
+
+
 def ads_keyword_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword: ads targeting it and video observations collected under it."""
     return SM.ads_keyword_overlap(_ads(spark, tables_dir), _clean_log(spark, tables_dir))
