@@ -55,13 +55,14 @@ def test_latest_and_trend_streams_equal_batch_after_restarts(spark, data_root, s
     for chunk in (paths[:1], paths[1:3], paths[3:]):
         _stage(chunk, landing)
         stream = SL.read_log_stream(spark, landing, max_files_per_trigger=1)
-        run_until_caught_up(lambda: SL.start_latest_per_video(stream, latest_dir, os.path.join(scratch, "c1")))
+        run_until_caught_up(lambda: SL.start_latest_per_video(stream, latest_dir, os.path.join(scratch, "c1"),
+                                                              compact_every=3))
         stream = SL.read_log_stream(spark, landing, max_files_per_trigger=1)
         run_until_caught_up(lambda: SL.start_trend_per_video(stream, pairs_dir, os.path.join(scratch, "c2"),
                                                              compact_every=3))
     clean = clean_observations(scan_observations(spark, src))
     expected = L.rebuild_state_from_log(clean)
-    got = ST.read_version(spark, latest_dir).select(*expected.columns)
+    got = SL.read_latest_per_video(spark, latest_dir).select(*expected.columns)
     assert _norm(got.collect()) == _norm(expected.collect())
     assert _norm(SL.trend_from_pairs(spark, pairs_dir).collect()) == _norm(TR.trend_per_video(clean).collect())
 

@@ -12,9 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidpulse.schema import LOG_SCHEMA
 from vidpulse.session import fresh_dir, use_utc
-from vidpulse.sources import store as ST
 from vidpulse.sources import tables as S
 from vidpulse.streaming import collect as SC
 from vidpulse.streaming import feed as SF
@@ -27,18 +25,6 @@ def _glob(name: str) -> str:
     return f"{name}.parquet"
 
 
-def _empty_log(spark: SparkSession) -> DataFrame:
-    return S.rename_log(spark.createDataFrame([], LOG_SCHEMA))
-
-
-def _newest_or_empty(spark: SparkSession, table_dir: str, empty: DataFrame) -> DataFrame:
-    """The newest version of a stream's table, or ``empty`` (same schema) when the stream
-    had nothing to process."""
-    if ST.latest_version(spark, table_dir) is None:
-        return empty
-    return ST.read_version(spark, table_dir).select(*empty.columns)
-
-
 def collect_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collector as a stream: append the log, upsert the state, resume safely."""
     use_utc(spark)
@@ -70,7 +56,7 @@ def stream_latest_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
     table_dir = os.path.join(root, "latest")
     run_until_caught_up(lambda: SL.start_latest_per_video(
         raw, table_dir, os.path.join(root, "_checkpoint")))
-    return _newest_or_empty(spark, table_dir, SL.latest_per_video_stream(_empty_log(spark)))
+    return SL.read_latest_per_video(spark, table_dir)
 
 
 def stream_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +67,7 @@ def stream_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     table_dir = os.path.join(root, "counts")
     run_until_caught_up(lambda: SL.start_snapshot_counts(
         raw, table_dir, os.path.join(root, "_checkpoint")))
-    return _newest_or_empty(spark, table_dir, SL.snapshot_counts_stream(_empty_log(spark)))
+    return SL.read_snapshot_counts(spark, table_dir)
 
 
 def stream_trend_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 * ``latest_per_video``: newest row per video, a streaming aggregation of ``max(struct)``
   whose state lives in Spark's checkpointed state store. Late rows take their place by time,
-  never by arrival.
+  never by arrival. Update mode: a micro-batch writes only the videos that changed.
 * ``snapshot_counts``: per minute snapshot and keyword, running counts and view sums; no
-  watermark, so late rows always count.
+  watermark, so late rows always count. Update mode as above.
 * ``trend_per_video``: the two newest rows per video are kept in a versioned table; each
   micro-batch writes only its own two newest rows per video as changes (a complete version
   every ``compact_every`` batches), and reading keeps the two newest of all of them, so the
@@ -26,9 +26,7 @@ from vidpulse.operators.trends import trend_per_video
 from vidpulse.schema import CLEAN_COLUMNS, LOG_SCHEMA
 from vidpulse.sources import store as ST
 from vidpulse.sources.tables import rename_log
-from vidpulse.streaming.runner import start_versioned
-
-COMPACT_EVERY = 20
+from vidpulse.streaming.runner import COMPACT_EVERY, read_updates, start_updates
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -57,10 +55,18 @@ def latest_per_video_stream(raw_stream: DataFrame) -> DataFrame:
 
 
 def start_latest_per_video(raw_stream: DataFrame, table_dir: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep the newest row per video current in the versioned table ``table_dir``."""
-    return start_versioned(latest_per_video_stream(raw_stream), table_dir, checkpoint,
-                           "complete", available_now=available_now)
+                           available_now: bool = True,
+                           compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep the newest row per video current in the table ``table_dir``; each micro-batch
+    writes only the videos whose newest row changed."""
+    return start_updates(latest_per_video_stream(raw_stream), ["video_id"], table_dir,
+                         checkpoint, available_now, compact_every)
+
+
+def read_latest_per_video(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest row per video kept by ``start_latest_per_video``."""
+    empty = latest_per_video_stream(_empty_log(spark))
+    return read_updates(spark, table_dir, ["video_id"], empty)
 
 
 def snapshot_counts_stream(raw_stream: DataFrame, grain: str = "minute") -> DataFrame:
@@ -72,10 +78,22 @@ def snapshot_counts_stream(raw_stream: DataFrame, grain: str = "minute") -> Data
 
 
 def start_snapshot_counts(raw_stream: DataFrame, table_dir: str, checkpoint: str,
-                          grain: str = "minute", available_now: bool = True) -> StreamingQuery:
-    """Keep per-snapshot keyword counts current in the versioned table ``table_dir``."""
-    return start_versioned(snapshot_counts_stream(raw_stream, grain), table_dir, checkpoint,
-                           "complete", available_now=available_now)
+                          grain: str = "minute", available_now: bool = True,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep per-snapshot keyword counts current in the table ``table_dir``; each micro-batch
+    writes only the snapshot and keyword pairs whose counts changed."""
+    return start_updates(snapshot_counts_stream(raw_stream, grain), ["snapshot", "keyword"],
+                         table_dir, checkpoint, available_now, compact_every)
+
+
+def read_snapshot_counts(spark: SparkSession, table_dir: str, grain: str = "minute") -> DataFrame:
+    """The counts kept by ``start_snapshot_counts``."""
+    empty = snapshot_counts_stream(_empty_log(spark), grain)
+    return read_updates(spark, table_dir, ["snapshot", "keyword"], empty)
+
+
+def _empty_log(spark: SparkSession) -> DataFrame:
+    return rename_log(spark.createDataFrame([], LOG_SCHEMA))
 
 
 def _top_two(rows: DataFrame) -> DataFrame:
