@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import os
 
 import pytest
@@ -83,3 +84,14 @@ def test_upsert_counts_add_up(spark, data_root):
     batch = read_batch(spark, table_path(base, "state_batch"))
     c = upsert_counts(read_state(spark, table_path(base, "video_state")), batch).collect()[0]
     assert c.added + c.updated + c.ignored == batch.count()
+
+
+@pytest.mark.parametrize("hot_groups,salt_buckets", [(1, 1), (2, 4), (64, 32), (1000, 3)])
+def test_duplicate_rows_salting_does_not_change_results(spark, data_root, hot_groups, salt_buckets):
+    raw = scan_observations(spark, table_path(os.path.join(data_root, "odd"), "video_log"))
+    got = sorted(tuple(r) for r in Q.duplicate_rows(raw, hot_groups=hot_groups,
+                                                      salt_buckets=salt_buckets).collect())
+    sizes = collections.Counter(r.video_id for r in raw.select("video_id").collect())
+    want = sorted((r.seq, r.video_id, sizes[r.video_id])
+                  for r in raw.select("seq", "video_id").collect() if sizes[r.video_id] > 1)
+    assert got == want
