@@ -365,6 +365,11 @@ def ad_video_keyword_engagement(spark: SparkSession, tables_dir: str) -> DataFra
     return SM.ad_video_keyword_engagement(_ads(spark, tables_dir), _clean_log(spark, tables_dir))
 
 
+def competitor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per competitor and platform: ads, views, targeted keywords and those shared with videos."""
+    return SM.competitor_activity(_ads(spark, tables_dir), _clean_log(spark, tables_dir))
+
+
 def ads_keyword_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword: ads targeting it and video observations collected under it."""
     return SM.ads_keyword_overlap(_ads(spark, tables_dir), _clean_log(spark, tables_dir))
