@@ -17,20 +17,20 @@ T0 = dt.datetime(2025, 8, 1, 19, 9, 54, 617230, tzinfo=dt.timezone.utc)
 
 
 def _search(items):
-    return json.dumps({"kind": "youtube#searchListResponse", "items": items})
+    return json.dumps({"kind": "api#searchListResponse", "items": items})
 
 
 def _video_hit(vid, title="t"):
-    return {"id": {"kind": "youtube#video", "videoId": vid},
+    return {"id": {"kind": "api#video", "videoId": vid},
             "snippet": {"title": title, "channelTitle": " ch ", "publishedAt": "2025-01-01T00:00:00Z"}}
 
 
 def _channel_hit(cid):
-    return {"id": {"kind": "youtube#channel", "channelId": cid}, "snippet": {"title": "c"}}
+    return {"id": {"kind": "api#channel", "channelId": cid}, "snippet": {"title": "c"}}
 
 
 def _detail(vid, views="10", likes="2", comments="1", stats=True):
-    item = {"kind": "youtube#video", "id": vid,
+    item = {"kind": "api#video", "id": vid,
             "snippet": {"title": f"title {vid}", "channelTitle": "  chan\t", "publishedAt": "2025-01-02T00:00:00Z"}}
     if stats:
         s = {"viewCount": views, "commentCount": comments, "favoriteCount": "0"}
@@ -41,7 +41,7 @@ def _detail(vid, views="10", likes="2", comments="1", stats=True):
 
 
 def _details(items):
-    return json.dumps({"kind": "youtube#videoListResponse", "items": items})
+    return json.dumps({"kind": "api#videoListResponse", "items": items})
 
 
 def responses(spark):
