@@ -12,14 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidpulse.session import work_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                total_col: str | None = None) -> DataFrame:
+                total_col: str | None = None, checkpoint_input: bool = True) -> DataFrame:
     """Add a 1-based ``rank_col`` in ``order`` (which must be a total order), and optionally
     ``total_col``, the table's row count on every row.
+
+    Numbering needs the input twice (per-partition counts, then the rows). With
+    ``checkpoint_input`` the input is computed once and saved in the session's checkpoint
+    folder (``spark.checkpoint.dir``), so both passes read it instead of recomputing it.
     """
+    if checkpoint_input:
+        work_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ided = ordered.withColumn("_mid", F.monotonically_increasing_id())
     ided = ided.withColumns({
