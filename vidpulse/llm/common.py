@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.session import work_root
+from vidpulse.session import fresh_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: A word: a run of ASCII letters a-z, digits and any non-ASCII characters.
@@ -27,9 +27,13 @@ def words(text: Column) -> Column:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, computed once and kept in the session's shared checkpoint folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The rows of ``df``, computed once and written to a new table in the session's shared folder.
+
+    Later steps read the table, so a lost executor never repeats more than one step, plans stay
+    short in loops, and Spark knows the size of what it joins."""
+    path = fresh_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
