@@ -15,9 +15,10 @@ import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from vidpulse.llm.common import text_or_empty
 
@@ -25,6 +26,8 @@ Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+#: Conversations are rendered in segments of so many turns at most.
+SEGMENT_TURNS = 64
 
 
 def escape(text: str) -> str:
@@ -88,53 +91,92 @@ def render_incrementally(turns: list[Turn], template: Template, learn_from: str
     return Rendered(before, loss, rewrites)
 
 
-def _sha256(text: str) -> str:
-    return hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
+def _in_order(rows: DataFrame, *order: Column) -> DataFrame:
+    """Rows of one ``conv_id`` next to each other and in order. Sorting spills, so that the longest
+    conversation needs no more memory than others."""
+    return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
 
 
-def format_conversations(rows: DataFrame) -> DataFrame:
-    """Format every conversation with ``marked_turns``, one row each.
+def _segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[object, int, list[Turn]]]:
+    """Up to ``size`` consecutive turns of one conversation at a time, with the segment's number."""
+    now, number, turns = None, 0, []
+    for batch in batches:
+        for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
+            if turns and (conv != now or len(turns) == size):
+                yield now, number, turns
+                number, turns = (number + 1 if conv == now else 0), []
+            now = conv
+            turns.append((role, text))
+    if turns:
+        yield now, number, turns
+
+
+def format_conversations(rows: DataFrame, template: Template = marked_turns,
+                         segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """Format every conversation, one row for each ``segment_turns`` turns of it.
 
     ``rows`` has ``conv_id, turn, role, text``; other columns are ignored. Turns go by ``turn``, nulls
-    first, then role and text; repeated rows are turns of their own. A null role or text is empty.
-    Returns ``conv_id``, ``formatted`` text, ``loss`` spans (start and end in characters), and
-    ``rewrites``, the number of turns at which the template changed earlier text. A conversation is
-    one training text, so its turns meet in one task. Without rows the result is empty.
+    first, then role and text; repeated rows are turns of their own. A null role or text is empty, and
+    rows with a null ``conv_id`` are one conversation. Returns ``conv_id``, ``segment`` (from 0), ``formatted`` text,
+    ``turns``, their number, ``loss`` spans (start and end in characters), and ``rewrites``, the number of turns at which
+    the template changed earlier text. Longer conversations are split because rendering all their
+    beginnings takes time by the square of their length. Without rows the result is empty.
     """
-    conv_type = rows.schema["conv_id"].dataType.simpleString()
-    turns = F.array_sort(F.collect_list(F.struct(
-        F.col("turn").isNotNull().alias("known"), F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
-        text_or_empty(F.col("role")).alias("role"), text_or_empty(F.col("text")).alias("text"))))
+    conv_type = to_arrow_type(rows.schema["conv_id"].dataType)
+    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    schema = pa.schema([("conv_id", conv_type), ("segment", pa.int64()), ("formatted", pa.string()),
+                        ("turns", pa.int64()), ("loss", spans), ("rewrites", pa.int64())])
 
-    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            done = [render_incrementally([(t["role"], t["text"]) for t in turns], marked_turns)
-                    for turns in batch.pop("turns")]
-            yield batch.assign(formatted=[d.text for d in done],
-                               loss=[[{"start": s, "end": e} for s, e in d.loss] for d in done],
-                               rewrites=[len(d.rewrites) for d in done])
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for conv, number, turns in _segments(batches, segment_turns):
+            done = render_incrementally(turns, template)
+            yield pa.RecordBatch.from_pylist([{
+                "conv_id": conv, "segment": number, "formatted": done.text, "turns": len(turns),
+                "loss": [{"start": s, "end": e} for s, e in done.loss], "rewrites": len(done.rewrites)}], schema)
+
+    turns = rows.select("conv_id", F.col("turn").cast("long").alias("turn"),
+                        text_or_empty(F.col("role")).alias("role"), text_or_empty(F.col("text")).alias("text"))
+    return _in_order(turns, F.asc_nulls_first("turn"), F.col("role"), F.col("text")).mapInArrow(
+        render, from_arrow_schema(schema))
 
-    return rows.groupBy("conv_id").agg(turns.alias("turns")).mapInPandas(
-        render, f"conv_id {conv_type}, formatted string, loss array<struct<start:long,end:long>>, rewrites long")
+
+class _Digest:
+    """Length and SHA-256 of a text that arrives in parts."""
+
+    def __init__(self) -> None:
+        self.length, self.sha256 = 0, hashlib.sha256()
+
+    def add(self, text: str) -> None:
+        self.length += len(text)
+        self.sha256.update(text.encode("utf-8", "replace"))
 
 
 def describe_formatted(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back: ``conv_id, n_turns, turns_sha256`` (of role and text, each
     followed by a line break), ``loss_chars, loss_sha256`` (of the unescaped text under the mask),
-    ``formatted_chars`` and ``rewrites``."""
-    conv_type = formatted.schema["conv_id"].dataType.simpleString()
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``formatted_chars`` and ``rewrites``, for the whole conversation."""
+    schema = pa.schema([("conv_id", to_arrow_type(formatted.schema["conv_id"].dataType)), ("n_turns", pa.int64()),
+                        ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()),
+                        ("formatted_chars", pa.int64()), ("rewrites", pa.int64())])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: list[dict] = []
+        said = learnt = None
         for batch in batches:
-            turns = [read_marked_turns(t) for t in batch["formatted"]]
-            loss = ["".join(unescape(text[s["start"]:s["end"]]) for s in spans)
-                    for text, spans in zip(batch["formatted"], batch["loss"])]
-            yield pd.DataFrame({
-                "conv_id": batch["conv_id"], "n_turns": [len(t) for t in turns],
-                "turns_sha256": [_sha256("".join(f"{r}\n{x}\n" for r, x in t)) for t in turns],
-                "loss_chars": [len(x) for x in loss], "loss_sha256": [_sha256(x) for x in loss],
-                "formatted_chars": [len(t) for t in batch["formatted"]], "rewrites": batch["rewrites"]})
-
-    return formatted.mapInPandas(read, (
-        f"conv_id {conv_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long, rewrites long"))
+            for row in batch.to_pylist():
+                if row["segment"] == 0:
+                    said, learnt = _Digest(), _Digest()
+                    done.append({"conv_id": row["conv_id"], "n_turns": 0, "formatted_chars": 0, "rewrites": 0})
+                turns, text, last = read_marked_turns(row["formatted"]), row["formatted"], done[-1]
+                said.add("".join(f"{r}\n{t}\n" for r, t in turns))
+                learnt.add("".join(unescape(text[s["start"]:s["end"]]) for s in row["loss"]))
+                last |= {"n_turns": last["n_turns"] + len(turns), "formatted_chars": last["formatted_chars"] + len(text),
+                         "rewrites": last["rewrites"] + row["rewrites"], "turns_sha256": said.sha256.hexdigest(),
+                         "loss_chars": learnt.length, "loss_sha256": learnt.sha256.hexdigest()}
+            if done[:-1]:  # the last one may go on in the next batch
+                yield pa.RecordBatch.from_pylist(done[:-1], schema)
+                done = done[-1:]
+        if done:
+            yield pa.RecordBatch.from_pylist(done, schema)
+
+    return _in_order(formatted, F.col("segment")).mapInArrow(read, from_arrow_schema(schema))
