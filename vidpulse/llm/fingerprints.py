@@ -7,7 +7,7 @@ parts:
 
 * four numbers hashed from the whole paragraph, below 2^40 each, which tell unequal texts apart;
 * sixty counters, below 2^20 each and packed three to a number, of the paragraph's hashed word
-  pairs. Texts that share many word pairs have correlated counters, so that two fingerprints
+  pairs and its first word. Texts that share many word pairs have correlated counters, so that two fingerprints
   alone tell how alike their texts are.
 """
 
@@ -40,7 +40,9 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     exact = [F.shiftrightunsigned(F.xxhash64("_p", F.lit(i)), 64 - EXACT_BITS).alias(f"_e{i}")
              for i in range(EXACT)]
     split = paragraphs.select(*names, *exact, F.split("_p", " ").alias("_w"))
-    pairs = F.transform("_w", lambda w, i: F.xxhash64(w, F.get(F.col("_w"), i + 1)))
+    # The first word also counts by itself, so that very short texts have something in common.
+    pairs = F.concat(F.array(F.xxhash64(F.lit("^"), F.get("_w", F.lit(0)))),
+                     F.transform("_w", lambda w, i: F.xxhash64(w, F.get(F.col("_w"), i + 1))))
     rows = split.select(*names, *(f"_e{i}" for i in range(EXACT)),
                         F.posexplode(pairs).alias("_pos", "_h"))
     lane = F.pmod("_h", F.lit(LANES))
