@@ -86,8 +86,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     runs = saved(texts.mapInPandas(find, f"doc_id {id_type}, text_key long, start int, end int, run long"))
     place = F.struct("doc_id", "text_key", "start")
-    first = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where("first != last").select("run", "first"))
+    # Saved, so that Spark can split the join of a run that very many documents have.
+    first = saved(runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                  .where("first != last").select("run", "first"))
     later = (runs.join(first, "run").where(~place.eqNullSafe(F.col("first")))
              .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
              .withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}))
