@@ -76,8 +76,9 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
                         F.col("_rest").alias("_open"))
     for level in range(1, LEVELS + 1):
         edge = _refine(sized, edge, BITS * (LEVELS - level))
-    goals = goals.join(_with_filler(sized, edge), F.col("source").eqNullSafe(F.col("_s"))).select(
-        F.col("source").alias("_s"), "source_size", "target", "_copies", "_from", "_filler")
+    # Saved, since Spark then knows how small it is and deals no large source to one task.
+    goals = saved(goals.join(_with_filler(sized, edge), F.col("source").eqNullSafe(F.col("_s"))).select(
+        F.col("source").alias("_s"), "source_size", "target", "_copies", "_from", "_filler"))
     once_more = (F.col("_h") < F.col("_from")) | F.coalesce(F.col("_h") == F.col("_filler"), F.lit(False))
     taken = F.col("size") * (F.col("_copies") + F.when(once_more, 1).otherwise(0))
     return (sized.join(goals, F.col("source").eqNullSafe(F.col("_s")))
