@@ -56,8 +56,9 @@ def _check_metric(metric: str) -> None:
 def metric_order(metric: str, *tie_breaks: Column) -> list[Column]:
     """Highest ``metric`` first, nulls (and NaN, read as null) last, then the tie-breaks."""
     _check_metric(metric)
-    value = F.col(metric).cast("double")
-    value = F.when(~F.isnan(value), value)
+    value = F.col(metric)
+    if metric == "engagement_rate":  # counters keep their type: doubles would tie large ones
+        value = F.when(~F.isnan(value), value)
     return [value.desc_nulls_last(), *tie_breaks]
 
 
@@ -65,8 +66,8 @@ def sort_by_metric(latest: DataFrame, metric: str = "views") -> DataFrame:
     """Rank rows by ``metric`` descending (nulls last), then ``video_id`` (null last), then
     ``seq``; ``value`` is the metric as a double."""
     order = metric_order(metric, F.col("video_id").asc_nulls_last(), F.col("seq").asc())
-    ranked = global_rank(latest.withColumn("value", F.col(metric).cast("double")), order)
-    return ranked.select("rank", "video_id", "value")
+    ranked = global_rank(latest.select("seq", "video_id", metric), order)
+    return ranked.select("rank", "video_id", F.col(metric).cast("double").alias("value"))
 
 
 def channel_list(latest: DataFrame) -> DataFrame:
@@ -81,9 +82,9 @@ def browse(latest: DataFrame, pattern: str | None = None, channel: str | None =
     count ``total`` on every row."""
     kept = filter_channel(search_text(latest, pattern, regex), channel)
     order = metric_order(metric, F.col("video_id").asc_nulls_last(), F.col("seq").asc())
-    ranked = global_rank(kept, order, total_col="total")
-    return ranked.select("rank", "video_id", "title", "channel", "views", "likes", "comments",
-                         "engagement_rate", "total")
+    columns = ["video_id", "title", "channel", "views", "likes", "comments", "engagement_rate"]
+    ranked = global_rank(kept.select("seq", *columns), order, total_col="total")
+    return ranked.select("rank", *columns, "total")
 
 
 def result_count(latest: DataFrame, pattern: str | None = None, channel: str | None = None,
@@ -123,7 +124,7 @@ SEARCH_TEXT_SQL = f"WITH {_LATEST} SELECT seq, video_id, title, channel FROM lat
 FILTER_CHANNEL_SQL = f"WITH {_LATEST} SELECT seq, video_id, channel FROM latest"
 
 SORT_BY_METRIC_SQL = f"""WITH {_LATEST}
-SELECT row_number() OVER (ORDER BY views::DOUBLE DESC NULLS LAST, video_id NULLS LAST, seq) AS rank,
+SELECT row_number() OVER (ORDER BY views DESC NULLS LAST, video_id NULLS LAST, seq) AS rank,
   video_id, views::DOUBLE AS value FROM latest"""
 
 CHANNEL_LIST_SQL = f"WITH {_LATEST} SELECT DISTINCT channel FROM latest WHERE channel IS NOT NULL"

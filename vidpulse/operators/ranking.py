@@ -18,29 +18,27 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
-                total_col: str | None = None, checkpoint_input: bool = True) -> DataFrame:
+                total_col: str | None = None) -> DataFrame:
     """Add a 1-based ``rank_col`` in ``order`` (which must be a total order), and optionally
     ``total_col``, the table's row count on every row.
 
-    Numbering needs the input twice (per-partition counts, then the rows). With
-    ``checkpoint_input`` the input is computed once and saved in the session's checkpoint
-    folder (``spark.checkpoint.dir``), so both passes read it instead of recomputing it.
+    The sorted partitions are saved with their numbers in the session's checkpoint folder
+    (``spark.checkpoint.dir``) before anything is counted. Range partitioning samples its
+    boundaries, so a second run of it could deal the rows differently. Select only the needed
+    columns first.
     """
-    if checkpoint_input:
-        work_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
+    work_root(df.sparkSession)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ided = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    ided = ided.withColumns({
+    placed = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumns({
         "_part": F.shiftrightunsigned(F.col("_mid"), _LOCAL_BITS),
         "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
     })
-    counts = ided.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if total_col:
         offsets = offsets.withColumn(total_col, F.sum("_n").over(Window.partitionBy()))
-    offsets = offsets.drop("_n")
-    out = ided.join(F.broadcast(offsets), "_part")
+    out = placed.join(F.broadcast(offsets.drop("_n")), "_part")
     out = out.withColumn(rank_col, F.col("_offset") + F.col("_local") + F.lit(1))
     return out.drop("_mid", "_part", "_local", "_offset")
