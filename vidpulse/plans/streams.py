@@ -21,15 +21,21 @@ from vidpulse.streaming import state as SS
 from vidpulse.streaming.runner import run_until_caught_up
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
+#: A first run over a large table takes it in batches of so many files.
+FILES_PER_BATCH = 1000
+
+
+def _files(tables_dir: str, name: str) -> str:
+    """The files of a stored table, whether it is one file or a folder of them. A pattern, since a
+    file stream takes no plain path to a single file."""
+    return f"{tables_dir}/{name}.parque[t]"
 
 
 def collect_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collector as a stream: append the log, upsert the state, resume safely."""
     use_utc(spark)
     root = fresh_dir(spark, "collect_incremental")
-    landing = SC.read_landing_stream(spark, tables_dir, _glob("api_responses"))
+    landing = SC.read_landing_stream(spark, _files(tables_dir, "api_responses"), max_files_per_trigger=FILES_PER_BATCH)
     state_dir = os.path.join(root, "state")
     run_until_caught_up(lambda: SC.start_collect_incremental(
         landing, os.path.join(root, "log"), state_dir, os.path.join(root, "_checkpoint")))
@@ -41,7 +47,7 @@ def stream_upsert_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = fresh_dir(spark, "stream_upsert_state")
     initial = S.read_state(spark, S.table_path(tables_dir, "video_state"))
-    batches = SS.read_batch_stream(spark, tables_dir, _glob("state_batch"))
+    batches = SS.read_batch_stream(spark, _files(tables_dir, "state_batch"), max_files_per_trigger=FILES_PER_BATCH)
     state_dir = os.path.join(root, "state")
     run_until_caught_up(lambda: SS.start_upsert_state(
         initial, batches, state_dir, os.path.join(root, "_checkpoint")))
@@ -52,7 +58,7 @@ def stream_latest_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each video's newest clean row kept current while the log streams in."""
     use_utc(spark)
     root = fresh_dir(spark, "stream_latest_per_video")
-    raw = SL.read_log_stream(spark, tables_dir, _glob("video_log"))
+    raw = SL.read_log_stream(spark, _files(tables_dir, "video_log"), max_files_per_trigger=FILES_PER_BATCH)
     table_dir = os.path.join(root, "latest")
     run_until_caught_up(lambda: SL.start_latest_per_video(
         raw, table_dir, os.path.join(root, "_checkpoint")))
@@ -63,7 +69,7 @@ def stream_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute snapshot and keyword, running counts and view sums."""
     use_utc(spark)
     root = fresh_dir(spark, "stream_snapshot_counts")
-    raw = SL.read_log_stream(spark, tables_dir, _glob("video_log"))
+    raw = SL.read_log_stream(spark, _files(tables_dir, "video_log"), max_files_per_trigger=FILES_PER_BATCH)
     table_dir = os.path.join(root, "counts")
     run_until_caught_up(lambda: SL.start_snapshot_counts(
         raw, table_dir, os.path.join(root, "_checkpoint")))
@@ -74,7 +80,7 @@ def stream_trend_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-video trend kept current while the log streams in."""
     use_utc(spark)
     root = fresh_dir(spark, "stream_trend_per_video")
-    raw = SL.read_log_stream(spark, tables_dir, _glob("video_log"))
+    raw = SL.read_log_stream(spark, _files(tables_dir, "video_log"), max_files_per_trigger=FILES_PER_BATCH)
     table_dir = os.path.join(root, "pairs")
     run_until_caught_up(lambda: SL.start_trend_per_video(
         raw, table_dir, os.path.join(root, "_checkpoint")))
@@ -85,7 +91,7 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed bodies ingested as a stream: records to a table, failures aside."""
     use_utc(spark)
     root = fresh_dir(spark, "stream_feed_ingest")
-    feeds = SF.read_feed_stream(spark, tables_dir, _glob("feed_responses"))
+    feeds = SF.read_feed_stream(spark, _files(tables_dir, "feed_responses"), max_files_per_trigger=FILES_PER_BATCH)
     records_dir = os.path.join(root, "records")
     run_until_caught_up(lambda: SF.start_feed_ingest(
         feeds, records_dir, os.path.join(root, "errors"), os.path.join(root, "_checkpoint")))
