@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vidpulse.functions.bodies import parse_body
 from vidpulse.functions.numeric import engagement_rate, parse_count
 from vidpulse.functions.text import strip_ws, utc_iso_text, utc_seconds_text
 
@@ -46,30 +47,22 @@ DETAILS_BODY = T.StructType([
 ])
 
 
-def _valid_json(c: Column) -> Column:
-    """True when the text is well-formed JSON (truncated bodies are not)."""
-    return F.try_parse_json(c).isNotNull()
-
-
-def _items(body: str, schema: T.StructType) -> Column:
-    """The body's ``items`` array, or null for null or malformed bodies."""
-    text = F.col(body)
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    return F.when(text.isNotNull() & _valid_json(text), parsed["items"])
-
-
-def distinct_requests(responses: DataFrame) -> DataFrame:
-    """One row per ``request_id``; rows that landed twice are identical copies."""
-    return responses.dropDuplicates(["request_id"])
-
-
 def with_bodies(responses: DataFrame, max_results: int = MAX_RESULTS) -> DataFrame:
     """Parsed bodies per distinct request: search items, the hit ids among the first
-    ``max_results`` items (channel results keep their place but give no id), details items."""
-    df = distinct_requests(responses).withColumns({
-        "_search": _items("search_json", SEARCH_BODY),
-        "_details": _items("details_json", DETAILS_BODY),
-    })
+    ``max_results`` items (channel results keep their place but give no id), details items, and
+    whether a body is ``_malformed``.
+
+    Rows that landed twice are identical copies. Bodies are parsed before those are dropped, so
+    that no raw text is shuffled."""
+    parsed = responses.select(
+        "request_id", "keyword", "region", "fetched_at",
+        *(F.col(c).isNotNull().alias(f"_has_{c}") for c in ("search_json", "details_json")),
+        parse_body("search_json", SEARCH_BODY).alias("_s"), parse_body("details_json", DETAILS_BODY).alias("_d"))
+    df = parsed.select(
+        "request_id", "keyword", "region", "fetched_at",
+        ((F.col("_has_search_json") & F.col("_s").isNull())
+         | (F.col("_has_details_json") & F.col("_d").isNull())).alias("_malformed"),
+        F.col("_s.items").alias("_search"), F.col("_d.items").alias("_details")).dropDuplicates(["request_id"])
     first = F.slice(F.coalesce(F.col("_search"), F.array()), 1, max_results)
     hit_ids = F.filter(F.transform(first, lambda it: it["id"]["videoId"]), lambda v: v.isNotNull())
     return df.withColumn("_hit_ids", hit_ids)
@@ -81,8 +74,7 @@ def parse_search_hits(responses: DataFrame, max_results: int = MAX_RESULTS) -> D
     Items without ``id.videoId`` (channels) give no row but keep their place. A video found
     twice gives two rows. Malformed, empty or ``{}`` bodies give no rows.
     """
-    df = distinct_requests(responses).withColumn("_search", _items("search_json", SEARCH_BODY))
-    items = df.select("request_id", F.posexplode("_search").alias("position", "it"))
+    items = with_bodies(responses).select("request_id", F.posexplode("_search").alias("position", "it"))
     return (items.where((F.col("position") < max_results) & F.col("it.id.videoId").isNotNull())
             .select("request_id", F.col("position").cast("int").alias("position"),
                     F.col("it.id.videoId").alias("video_id"),
@@ -116,8 +108,7 @@ def parse_video_details(responses: DataFrame, strip_channel: bool = True) -> Dat
     Missing title, channel or publish time give empty text; the channel is trimmed unless
     ``strip_channel=False`` (the log collector stored it untrimmed).
     """
-    df = distinct_requests(responses).withColumn("_details", _items("details_json", DETAILS_BODY))
-    items = df.select("request_id", F.posexplode("_details").alias("position", "it"))
+    items = with_bodies(responses).select("request_id", F.posexplode("_details").alias("position", "it"))
     return items.select("request_id", F.col("position").cast("int").alias("position"),
                         *_detail_columns("it", strip_channel))
 
@@ -182,15 +173,12 @@ def collection_run_stats(responses: DataFrame, max_results: int = MAX_RESULTS) -
     """Per distinct request: search items, video hits, details items, kept rows, lost hits
     and whether the bodies were readable (``ok``, ``empty`` or ``malformed``)."""
     df = with_bodies(responses, max_results)
-    search, details = F.col("search_json"), F.col("details_json")
-    malformed = ((search.isNotNull() & ~_valid_json(search))
-                 | (details.isNotNull() & ~_valid_json(details)))
     n_items = F.coalesce(F.size(F.col("_search")), F.lit(0))
     n_items = F.when(n_items < 0, 0).otherwise(n_items)
     detail_ids = F.transform(F.coalesce(F.col("_details"), F.array()), lambda it: it["id"])
     kept = F.size(F.filter(detail_ids, lambda v: F.array_contains(F.col("_hit_ids"), v)))
     lost = F.size(F.filter(F.col("_hit_ids"), lambda v: ~F.coalesce(F.array_contains(detail_ids, v), F.lit(False))))
-    status = F.when(malformed, "malformed").when(n_items == 0, "empty").otherwise("ok")
+    status = F.when(F.col("_malformed"), "malformed").when(n_items == 0, "empty").otherwise("ok")
     return df.select(
         "request_id", status.alias("status"),
         n_items.cast("bigint").alias("items"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vidpulse.functions.bodies import parse_body
 from vidpulse.functions.numeric import DECIMAL_NUMBER_PATTERN, WHOLE_NUMBER_PATTERN
 from vidpulse.functions.text import strip_ws
 
@@ -26,10 +27,6 @@ RECORD_COLUMNS = ["response_id", "position", "video_id", "title", "channel", "pu
                   "engagement_rate"]
 
 
-def _valid(body: Column) -> Column:
-    return F.try_parse_json(body).isNotNull()
-
-
 def _integer(text: Column) -> Column:
     """A JSON number or numeric text as an integer; null when missing, null or not numeric."""
     t = strip_ws(text)
@@ -38,11 +35,7 @@ def _integer(text: Column) -> Column:
 
 
 def _parsed(feeds: DataFrame) -> DataFrame:
-    body = F.col("body")
-    return feeds.withColumns({
-        "_valid": body.isNotNull() & _valid(body),
-        "_b": F.from_json(body, FEED_BODY),
-    })
+    return feeds.withColumn("_b", parse_body("body", FEED_BODY)).withColumn("_valid", F.col("_b").isNotNull())
 
 
 def parse_feed(feeds: DataFrame) -> DataFrame:
