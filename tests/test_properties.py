@@ -86,12 +86,12 @@ def test_upsert_counts_add_up(spark, data_root):
     assert c.added + c.updated + c.ignored == batch.count()
 
 
-@pytest.mark.parametrize("hot_groups,salt_buckets", [(1, 1), (2, 4), (64, 32), (1000, 3)])
-def test_duplicate_rows_salting_does_not_change_results(spark, data_root, hot_groups, salt_buckets):
+@pytest.mark.parametrize("hot_one_in", [1, 20, 10_000])
+def test_duplicate_rows_are_the_same_however_many_keys_are_hot(spark, data_root, monkeypatch, hot_one_in):
+    monkeypatch.setattr(Q, "HOT_ONE_IN", hot_one_in)
     raw = scan_observations(spark, table_path(os.path.join(data_root, "odd"), "video_log"))
-    got = sorted(tuple(r) for r in Q.duplicate_rows(raw, hot_groups=hot_groups,
-                                                      salt_buckets=salt_buckets).collect())
+    got = sorted((tuple(r) for r in Q.duplicate_rows(raw).collect()), key=str)
     sizes = collections.Counter(r.video_id for r in raw.select("video_id").collect())
-    want = sorted((r.seq, r.video_id, sizes[r.video_id])
-                  for r in raw.select("seq", "video_id").collect() if sizes[r.video_id] > 1)
+    want = sorted(((r.seq, r.video_id, sizes[r.video_id])
+                   for r in raw.select("seq", "video_id").collect() if sizes[r.video_id] > 1), key=str)
     assert got == want

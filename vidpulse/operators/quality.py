@@ -44,42 +44,27 @@ def validation_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-# How many of the largest key groups are spread over salt buckets, and over how many.
-HOT_GROUPS = 64
-SALT_BUCKETS = 32
+#: A key with more than one row in so many is hot. There can be no more hot keys than this.
+HOT_ONE_IN = 10_000
 
 
-def duplicate_rows(raw: DataFrame, keys: tuple[str, ...] = ("video_id",),
-                   hot_groups: int = HOT_GROUPS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def duplicate_rows(raw: DataFrame, keys: tuple[str, ...] = ("video_id",)) -> DataFrame:
     """Every row whose key occurs on two or more rows, with ``n``, the rows sharing its key.
 
-    Keys compare exactly and null keys count as one shared value. Group sizes come from a
-    partially aggregated group-by. Joining them back to the rows would send all rows of a
-    hot key to one task, so the ``hot_groups`` largest groups (a bounded list, broadcast) are
-    spread over ``salt_buckets`` salt values on the row side and their count rows are
-    repeated once per salt; every other key joins unsalted.
+    Keys compare exactly and null keys count as one shared value. Rows of hot keys take ``n``
+    from the broadcast list of those keys and are never shuffled; only the others are joined with
+    their counts.
     """
-    counts = (raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1))
-    hot = (counts.orderBy(F.col("n").desc()).limit(hot_groups)
-           .select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.lit(True).alias("_hot")))
-
-    def mark(df: DataFrame) -> DataFrame:
-        cond = [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys]
-        marked = df.join(F.broadcast(hot), cond, "left")
-        return marked.drop(*[f"_hot_{k}" for k in keys])
-
-    rows = mark(raw).withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("seq"), F.lit(salt_buckets)))
-        .otherwise(F.lit(0))).drop("_hot")
-    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))) \
-        .otherwise(F.array(F.lit(0)))
-    sized = (mark(counts).withColumn("_salt", F.explode(salts)).drop("_hot")
-             .select(*[F.col(k).alias(f"_dup_{k}") for k in keys], "n",
-                     F.col("_salt").alias("_dup_salt")))
-    cond = [F.col(k).eqNullSafe(F.col(f"_dup_{k}")) for k in keys]
-    joined = rows.join(sized, cond + [F.col("_salt") == F.col("_dup_salt")], "inner")
-    return joined.select("seq", *keys, "n")
+    least = raw.count() / HOT_ONE_IN
+    named = {k: f"_dup_{k}" for k in keys}
+    counts = (raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+              .withColumnsRenamed(named))
+    same = [F.col(k).eqNullSafe(F.col(v)) for k, v in named.items()]
+    rows = raw.select("seq", *keys)
+    hot = F.broadcast(counts.where(F.col("n") > least))
+    return (rows.join(hot, same).select("seq", *keys, "n")
+            .unionByName(rows.join(hot, same, "left_anti").join(counts.where(F.col("n") <= least), same)
+                         .select("seq", *keys, "n")))
 
 
 def null_profile(stored: DataFrame) -> DataFrame:
