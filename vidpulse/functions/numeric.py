@@ -55,7 +55,9 @@ def engagement_rate(views: Column | str, likes: Column | str, comments: Column |
     v = F.col(views) if isinstance(views, str) else views
     lk = F.col(likes) if isinstance(likes, str) else likes
     cm = F.col(comments) if isinstance(comments, str) else comments
-    raw = F.try_divide((lk + cm).cast("double"), v.cast("double")) * F.lit(100.0)
+    # Only a sum beyond 64 bits is added as doubles.
+    both = F.coalesce(F.try_add(lk, cm).cast("double"), lk.cast("double") + cm.cast("double"))
+    raw = F.try_divide(both, v.cast("double")) * F.lit(100.0)
     return F.when(v > 0, round_exact(raw, digits)).otherwise(F.lit(0.0))
 
 

@@ -25,7 +25,8 @@ SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # The start of a date: four digits, dash, two digits, dash, two digits.
 DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-GRAINS = ("minute", "hour", "day")
+GRAIN_SECONDS = {"minute": 60, "hour": 3600, "day": 86400}
+GRAINS = tuple(GRAIN_SECONDS)
 
 
 def _col(c: Column | str) -> Column:
@@ -70,7 +71,14 @@ def snapshot_bucket(ts: Column | str, grain: str = "minute") -> Column:
     """Floor a collection time to its snapshot: the start of its UTC minute, hour or day."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
-    return F.date_trunc(grain, _col(ts))
+    size = F.lit(GRAIN_SECONDS[grain] * 1_000_000)
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, size))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC day of an instant, whatever the session time zone."""
+    return _utc_wallclock(ts).cast("date")
 
 
 def _utc_wallclock(ts: Column | str) -> Column:

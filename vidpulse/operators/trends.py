@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse import sqlref
-from vidpulse.functions.aggregate import exact_sum
+from vidpulse.functions.aggregate import count_sum, exact_sum
 from vidpulse.functions.numeric import pct_change
-from vidpulse.functions.text import snapshot_bucket
+from vidpulse.functions.text import snapshot_bucket, utc_date
 from vidpulse.operators.latest import attach_previous, pair_newest
 
 TREND_PER_VIDEO_COLUMNS = [
@@ -104,8 +104,8 @@ def keyword_snapshot_sums(clean: DataFrame, grain: str = "minute",
     return df.groupBy("snapshot", "keyword").agg(
         F.count(F.lit(1)).alias("all_rows"),
         F.count_if(member).alias("rows"),
-        F.sum(only(F.col("views"))).alias("views_sum"),
-        F.sum(only(F.col("likes"))).alias("likes_sum"),
+        count_sum(only(F.col("views"))).alias("views_sum"),
+        count_sum(only(F.col("likes"))).alias("likes_sum"),
         exact_sum(only(F.col("engagement_rate"))).alias("er_sum"),
         F.count(only(F.col("video_id"))).alias("n"),
     )
@@ -117,14 +117,13 @@ def keyword_stats(clean: DataFrame, grain: str = "minute") -> DataFrame:
     ``n`` counts non-null video ids; repeated rows count each time; a null keyword is its own
     group.
     """
-    sums = keyword_snapshot_sums(clean, grain)
-    return sums.select(
-        "snapshot", "keyword",
-        (F.col("views_sum") / F.col("rows")).alias("views_mean"),
-        (F.col("likes_sum") / F.col("rows")).alias("likes_mean"),
-        (F.col("er_sum").cast("double") / F.col("rows")).alias("er_mean"),
-        "n",
-    )
+    return stats_from_sums(keyword_snapshot_sums(clean, grain))
+
+
+def stats_from_sums(sums: DataFrame) -> DataFrame:
+    """The means behind ``keyword_snapshot_sums``."""
+    return sums.select("snapshot", "keyword", *(
+        (F.col(f"{m}_sum") / F.col("rows")).alias(f"{m}_mean") for m in ("views", "likes", "er")), "n")
 
 
 def latest_snapshots(clean: DataFrame, grain: str = "minute") -> DataFrame:
@@ -166,55 +165,34 @@ def snapshot_rows(clean: DataFrame, grain: str = "minute", compat: bool = False)
     return rows.join(tags, "snapshot").select("seq", "video_id", "keyword", "snapshot", "tag")
 
 
-def _pair_keyword_sums(now: DataFrame, prev: DataFrame) -> DataFrame:
-    """Join a keyword's snapshot-now sums to its snapshot-previous sums (null-safe keyword)."""
-    n = now.alias("n")
-    p = prev.alias("p")
-    joined = n.join(p, F.col("n.keyword").eqNullSafe(F.col("p.keyword")), "left")
-    means = {
-        "views_now": F.col("n.views_sum") / F.col("n.rows"),
-        "likes_now": F.col("n.likes_sum") / F.col("n.rows"),
-        "er_now": F.col("n.er_sum").cast("double") / F.col("n.rows"),
-        "views_prev": F.col("p.views_sum") / F.col("p.rows"),
-        "likes_prev": F.col("p.likes_sum") / F.col("p.rows"),
-        "er_prev": F.col("p.er_sum").cast("double") / F.col("p.rows"),
-    }
-    out = joined.select(
-        F.col("n.keyword").alias("keyword"),
-        *[v.cast("double").alias(k) for k, v in means.items()],
-        F.col("n.n").alias("n_now"), F.col("p.n").alias("n_prev"),
-        F.col("n.snap_prev").alias("snap_prev"), F.col("n.snap_now").alias("snap_now"),
-    )
-    out = out.withColumns({
-        "views_pct": pct_change("views_now", "views_prev"),
-        "likes_pct": pct_change("likes_now", "likes_prev"),
-        "er_pct": pct_change("er_now", "er_prev"),
-    })
-    return out.select(*TREND_PER_KEYWORD_COLUMNS)
+def _compared(stats: DataFrame) -> DataFrame:
+    """One row per keyword of the newer snapshot, with changes since the older one.
+
+    ``stats`` has a row per keyword and snapshot: the means, ``n``, ``is_now``, ``snap_now`` and
+    ``snap_prev``. One aggregation sets them side by side, without a join."""
+    is_now = F.col("is_now")
+    sides = {"now": is_now, "prev": ~is_now}
+    metrics = {"views": "views_mean", "likes": "likes_mean", "er": "er_mean", "n": "n"}
+    side_by_side = [F.max(F.when(cond, F.col(c))).alias(f"{m}_{side}")
+                    for side, cond in sides.items() for m, c in metrics.items()]
+    out = stats.groupBy("keyword").agg(
+        F.bool_or(is_now).alias("_is_new"), F.max("snap_prev").alias("snap_prev"),
+        F.max("snap_now").alias("snap_now"), *side_by_side).where("_is_new")
+    return out.withColumns({f"{m}_pct": pct_change(f"{m}_now", f"{m}_prev")
+                            for m in ("views", "likes", "er")}).select(*TREND_PER_KEYWORD_COLUMNS)
 
 
 def compare_snapshots(now: DataFrame, prev: DataFrame) -> DataFrame:
-    """Left-join keyword statistics of one snapshot (``now``) to those of an earlier one.
+    """Compare keyword statistics of one snapshot (``now``) with those of an earlier one.
 
     Both inputs are ``keyword_stats`` rows (``keyword, views_mean, likes_mean, er_mean, n``,
     plus ``snapshot``). Keywords new in ``now`` get null baselines and 0.0 changes; keywords
-    seen only in ``prev`` vanish. Keywords match null-safely, so a null keyword pairs with a
-    null keyword.
+    seen only in ``prev`` vanish. A null keyword pairs with a null keyword.
     """
-    n, p = now.alias("n"), prev.alias("p")
-    joined = n.join(p, F.col("n.keyword").eqNullSafe(F.col("p.keyword")), "left")
-    out = joined.select(
-        F.col("n.keyword").alias("keyword"),
-        F.col("n.views_mean").alias("views_now"), F.col("n.likes_mean").alias("likes_now"),
-        F.col("n.er_mean").alias("er_now"), F.col("n.n").alias("n_now"),
-        F.col("p.views_mean").alias("views_prev"), F.col("p.likes_mean").alias("likes_prev"),
-        F.col("p.er_mean").alias("er_prev"), F.col("p.n").alias("n_prev"),
-        F.col("p.snapshot").alias("snap_prev"), F.col("n.snapshot").alias("snap_now"))
-    return out.withColumns({
-        "views_pct": pct_change("views_now", "views_prev"),
-        "likes_pct": pct_change("likes_now", "likes_prev"),
-        "er_pct": pct_change("er_now", "er_prev"),
-    }).select(*TREND_PER_KEYWORD_COLUMNS)
+    none = F.lit(None).cast("timestamp")
+    newer = now.withColumns({"is_now": F.lit(True), "snap_now": F.col("snapshot"), "snap_prev": none})
+    older = prev.withColumns({"is_now": F.lit(False), "snap_now": none, "snap_prev": F.col("snapshot")})
+    return _compared(newer.unionByName(older))
 
 
 def trend_per_keyword(clean: DataFrame, grain: str = "minute", scope: str = "global",
@@ -234,9 +212,14 @@ def trend_per_keyword(clean: DataFrame, grain: str = "minute", scope: str = "glo
         raise ValueError("compat supports the global scope only")
     if compat:
         clean = clean.withColumn("keyword", F.coalesce(F.col("keyword"), F.lit("none")))
-    all_sums = keyword_snapshot_sums(clean, grain, exact_match=compat)
-    pair = latest_snapshots(clean, grain) if scope == "global" else None
-    return trend_from_sums(all_sums, pair, scope, sort)
+    pair = None
+    if scope == "global":
+        # Only rows of the two snapshots are aggregated. The pair is one row, so broadcasting it is bounded.
+        pair = latest_snapshots(clean, grain)
+        snapshot = snapshot_bucket("collected_at", grain)
+        both = F.broadcast(_tagged_snapshots(pair).select(F.col("snapshot").alias("_of")))
+        clean = clean.join(both, snapshot == F.col("_of"), "left_semi")
+    return trend_from_sums(keyword_snapshot_sums(clean, grain, exact_match=compat), pair, scope, sort)
 
 
 def trend_from_sums(all_sums: DataFrame, pair: DataFrame | None = None, scope: str = "global",
@@ -246,25 +229,19 @@ def trend_from_sums(all_sums: DataFrame, pair: DataFrame | None = None, scope: s
     ``pair`` is the one-row ``(snap_prev, snap_now)`` of the global scope; when omitted it is
     read from the sums themselves (cheap when the sums are already materialized).
     """
-    sums = all_sums.where(F.col("rows") > 0)
+    stats = stats_from_sums(all_sums.where(F.col("rows") > 0))
     if scope == "global":
         if pair is None:
             pair = _top_two(all_sums.select("snapshot").distinct())
-        pair = F.broadcast(pair)
-        now = sums.join(pair, F.col("snapshot") == F.col("snap_now"))
-        prev = sums.join(pair, F.col("snapshot") == F.col("snap_prev")).drop("snap_prev", "snap_now")
+        stats = stats.join(F.broadcast(pair), F.col("snapshot").isin(F.col("snap_now"), F.col("snap_prev")))
     else:
         w = Window.partitionBy("keyword").orderBy(F.col("snapshot").desc())
         whole = Window.partitionBy("keyword")
-        ranked = (sums.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
-                  .withColumns({"snap_now": F.max("snapshot").over(whole),
-                                "snap_prev": F.min("snapshot").over(whole),
-                                "_c": F.count(F.lit(1)).over(whole)})
-                  .where(F.col("_c") == 2))
-        now = ranked.where(F.col("_rn") == 1).drop("_rn", "_c")
-        prev = ranked.where(F.col("_rn") == 2).drop("_rn", "_c", "snap_now", "snap_prev")
-
-    out = _pair_keyword_sums(now, prev)
+        stats = (stats.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
+                 .withColumns({"snap_now": F.max("snapshot").over(whole),
+                               "snap_prev": F.min("snapshot").over(whole)})
+                 .where(F.col("snap_now") != F.col("snap_prev")))
+    out = _compared(stats.withColumn("is_now", F.col("snapshot") == F.col("snap_now")))
     if sort:
         out = out.orderBy(F.col("er_pct").desc(), F.col("keyword").asc_nulls_last())
     return out
@@ -315,7 +292,7 @@ def daily_video_growth(clean: DataFrame) -> DataFrame:
     then runs over at most one row per video and day.
     """
     daily = (clean.where(F.col("video_id").isNotNull() & F.col("collected_at").isNotNull())
-             .withColumn("day", F.to_date(snapshot_bucket("collected_at", "day")))
+             .withColumn("day", utc_date("collected_at"))
              .groupBy("video_id", "day")
              .agg(F.max_by("views", F.struct("collected_at", "seq")).alias("views")))
     w = Window.partitionBy("video_id").orderBy("day")

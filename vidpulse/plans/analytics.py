@@ -7,11 +7,10 @@ DataFrames describing what was written (one row per report), never the data itse
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.operators import latest as L
@@ -23,7 +22,11 @@ from vidpulse.operators.upsert import upsert_counts, upsert_videos
 from vidpulse.sources import api as A
 from vidpulse.sources import store as ST
 
-log = logging.getLogger(__name__)
+
+def _show(what: str, row: Row | None) -> None:
+    """Tell whoever started the run."""
+    print(f"{what}:", ", ".join(f"{k} {v}" for k, v in row.asDict().items()) if row else "none")
+
 
 REPORT_NAMES = ("dataset_clean", "trend_per_video", "trend_per_keyword")
 
@@ -62,7 +65,7 @@ def run_analytics(raw: DataFrame, out_dir: str, run_ts: dt.datetime | None = Non
 
     Cleans the log, reports the validation summary without ever stopping on it, keeps each
     video's newest row, computes both trends from the full history, writes the three CSV
-    reports and logs the top videos and keywords. Returns one row per report written
+    reports and prints the summary, the top videos and keywords. Returns one row per report written
     (``report``, ``rows``); an empty log writes nothing and returns no rows.
 
     Only bounded results are kept in memory: each video's two newest rows (the clean dataset
@@ -79,14 +82,14 @@ def run_analytics(raw: DataFrame, out_dir: str, run_ts: dt.datetime | None = Non
         if top2.isEmpty():
             return spark.createDataFrame([], "report string, rows bigint")
         summary = Q.validation_summary(clean).first()
-        log.info("validation summary: %s", summary.asDict() if summary else {})
+        _show("validation summary", summary)
         dataset = top2.where(F.col("_rn") == 1).drop("_rn")
         written = write_reports(dataset, TR.trend_from_newest_two(top2), TR.trend_from_sums(sums),
                                 out_dir, run_ts, count_written=False)
         for row in TR.top_videos(TR.trend_from_newest_two(top2, sort=False), top_k).collect():
-            log.info("top video %s", row.asDict())
+            _show("top video", row)
         for row in TR.top_keywords(TR.trend_from_sums(sums, sort=False), top_k).collect():
-            log.info("top keyword %s", row.asDict())
+            _show("top keyword", row)
         return written.select("report", "rows")
     finally:
         top2.unpersist()
@@ -144,7 +147,7 @@ def rebuild_state(clean: DataFrame, state_dir: str, version: int | None = None)
 def upsert_and_write(current: DataFrame, batch: DataFrame, state_dir: str,
                      rejected=None) -> DataFrame:
     """Upsert ``batch`` into ``current``, write the result as a new version of the state table
-    (``current`` becomes version 0 when the table is new) and log the upsert counts."""
+    (``current`` becomes version 0 when the table is new) and print the upsert counts."""
     spark = current.sparkSession
     latest = ST.latest_version(spark, state_dir)
     if latest is None:
@@ -152,7 +155,7 @@ def upsert_and_write(current: DataFrame, batch: DataFrame, state_dir: str,
         latest = 0
     base = ST.read_version(spark, state_dir, latest)
     counts = upsert_counts(base, batch, rejected).first()
-    log.info("upsert counts: %s", counts.asDict() if counts else {})
+    _show("upsert counts", counts)
     ST.write_version(upsert_videos(base, batch, rejected), state_dir, latest + 1)
     return ST.read_version(spark, state_dir, latest + 1)
 

@@ -308,8 +308,11 @@ def result_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_browse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed records searched, filtered and ranked as the dashboard shows them."""
+    """Feed records searched, filtered and ranked as the dashboard shows them. Feeds that give no
+    records are counted by kind in a printed line."""
     feeds = S.read_feed_responses(spark, S.table_path(tables_dir, "feed_responses"))
+    for kind, n in FD.feed_errors(feeds).groupBy("kind").count().collect():  # two kinds at most
+        print(f"feeds without records: {n} {kind}")
     return B.dashboard_browse(FD.parse_feed(feeds), pattern=None, channel=None, metric="views")
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vidpulse.functions.text import parse_time
+from vidpulse.functions.text import parse_time, utc_date
 from vidpulse.operators.ranking import global_rank
 from vidpulse.sources.tables import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_log, rename_log
 
@@ -223,7 +223,7 @@ def _as_log_rows(rows: DataFrame) -> DataFrame:
         *[F.col(c).cast("string").alias(c) for c in ("views", "likes", "comments")],
         F.col("engagement_rate").cast("double").alias("engagement_rate"),
         "region", "keyword", "collected_raw",
-        F.to_date(parse_time("collected_raw")).alias("collected_date"),
+        utc_date(parse_time("collected_raw")).alias("collected_date"),
     )
 
 
