@@ -36,18 +36,12 @@ def test_round_exact_matches_python(spark, values):
         assert not any(math.copysign(1.0, g) < 0 and g == 0 for g in got)
 
 
-def _pct(a, b):
-    if b is None or b == 0:
-        return 0.0
-    return round((a - b) / b * 100, 2) + 0.0
-
-
 def test_pct_change_rules(spark):
     cases = [(5, 0), (5, None), (5, -10), (150, 100), (12, 10), (1, 3), (-5, 7)]
+    want = [0.0, 0.0, -150.0, 50.0, 20.0, -66.67, -171.43]
     df = spark.createDataFrame(cases, "now bigint, prev bigint")
     got = [r.p for r in df.select(pct_change("now", "prev").alias("p")).collect()]
-    assert got == [_pct(a, b) for a, b in cases]
-    assert got[:3] == [0.0, 0.0, -150.0]
+    assert got == want
 
 
 def test_engagement_rate(spark):
