@@ -1,7 +1,7 @@
 """Finding benchmark passages inside training documents.
 
 A window is a run of 13 consecutive words of a benchmark item, or the whole item if it is
-shorter. The windows' hashes mark slots of a byte map of bounded size, which every task gets;
+shorter. The windows' hashes mark slots of a bit map of fixed size, which every task gets;
 each run of words of a document is looked up there. Runs that hit a marked slot are then
 compared word by word with the windows, so the result is exact.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vidpulse.llm.common import saved, words
 
 WINDOW_WORDS = 13
-#: Slots of the byte map, which is also its size in bytes, whatever the size of the benchmark.
+#: Slots of the bit map, whatever the size of the benchmark.
 MAP_SLOTS = 1 << 20
 #: A document is contaminated if at least one word in so many lies in a benchmark window.
 ONE_WORD_IN = 20
@@ -52,19 +52,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     """
     windows = saved(benchmark_windows(benchmark, window))
     lengths = sorted(r.n for r in windows.select("n").distinct().collect())  # at most `window`
-    gram_slot = F.split("gram", " ")
-    marked = bytearray(MAP_SLOTS)
-    for r in windows.select(_slot(gram_slot).alias("slot")).distinct().collect():  # at most MAP_SLOTS
-        marked[r.slot] = 1
-    slots = F.lit(marked)
+    slot = _slot(F.split("gram", " "))
+    marked = (windows.groupBy(F.shiftright(slot, 6).alias("word"))
+              .agg(F.bit_or(F.call_function(
+                  "shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)))).alias("bits")).collect())
+    bits = dict(map(tuple, marked))  # at most MAP_SLOTS / 64
+    # Spark reads this constant once, when it plans.
+    slots = F.from_json(F.lit(str([bits.get(k, 0) for k in range(MAP_SLOTS // 64)])), "array<bigint>")
 
     tokens = docs.select("doc_id", words(F.col("text")).alias("_w"))
 
     def found(n: int) -> Column:
-        hit = lambda i: F.substring(slots, _slot(_run(i, n)) + 1, 1) == F.lit(bytearray(b"\1"))
-        starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size("_w") - n, F.lit(0))), hit)
-        return F.when(F.size("_w") >= n, F.transform(starts, lambda i: F.struct(
-            i.alias("at"), F.lit(n).alias("n"), F.array_join(_run(i, n), " ").alias("gram"))))
+        hit = lambda run: F.getbit(F.get(slots, F.shiftright(run["slot"], 6)), run["slot"].bitwiseAND(F.lit(63))) == 1
+        runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("_w") - n, F.lit(0))),
+                           lambda i: F.struct(i.alias("at"), _slot(_run(i, n)).alias("slot")))
+        return F.when(F.size("_w") >= n, F.transform(F.filter(runs, hit), lambda run: F.struct(
+            run["at"].alias("at"), F.lit(n).alias("n"), F.array_join(_run(run["at"], n), " ").alias("gram"))))
 
     none = F.array().cast("array<struct<at:int,n:int,gram:string>>")
     maybe = F.concat(none, *(F.coalesce(found(n), none) for n in lengths))
