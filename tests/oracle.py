@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("video_log", "video_state", "state_batch", "api_responses", "feed_responses", "ads")
+TABLES = ("video_log", "video_state", "state_batch", "api_responses", "feed_responses", "ads",
+          "request_landings", "log_requests")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -31,6 +32,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return float(f"{v:.9g}") + 0.0
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vidpulse.operators import approx as AP
 from vidpulse.operators import browse as B
 from vidpulse.operators import clean as C
+from vidpulse.operators import insights as I
 from vidpulse.operators import latest as L
 from vidpulse.operators import quality as Q
 from vidpulse.operators import recent as R
@@ -316,6 +317,30 @@ def dashboard_browse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.dashboard_browse(FD.parse_feed(feeds), pattern=None, channel=None, metric="views")
 
 
+# -- insights ----------------------------------------------------------------------------
+
+def video_keyword_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per video and day, the keywords it was found under, gained and lost."""
+    return I.video_keyword_migration(_clean_log(spark, tables_dir))
+
+
+def request_latency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed request, how long after its collection time it came."""
+    clean = _clean_log(spark, tables_dir)
+    landings, requests = (spark.read.parquet(S.table_path(tables_dir, t)) for t in ("request_landings", "log_requests"))
+    return I.request_latency_audit(landings, requests, clean)
+
+
+def title_term_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title word, its videos and their mean engagement against all."""
+    return I.title_term_engagement(_latest(spark, tables_dir))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation counts and the fastest growing keywords and videos."""
+    return I.run_summary(_clean_log(spark, tables_dir))
+
+
 # -- summaries ---------------------------------------------------------------------------
 
 def video_history(spark: SparkSession, tables_dir: str) -> DataFrame:
