@@ -1,6 +1,7 @@
 """Removing passages that were already seen, wherever they stand in a text.
 
-A text is cut into sentences, and every run of consecutive sentences with enough words is hashed.
+A text is cut into sentences. From each sentence on, and up to each sentence, the shortest run of
+consecutive sentences with enough words is hashed; together these cover a repeated passage to both its ends.
 The same run in two places is a repeated passage: the first place keeps it, and everywhere else all
 sentences under it go. A passage pasted into the middle of a sentence still starts with a capital
 letter, so sentences are also cut before capitals.
@@ -30,7 +31,7 @@ def _hash(data: bytes) -> bytes:
 
 def sentence_runs(text: str, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS
                   ) -> list[tuple[int, int, int]]:
-    """The shortest long-enough run from each sentence on, as (start, end, hash of its words).
+    """The shortest long-enough runs from and up to each sentence, as (start, end, hash of the words).
 
     Case and white space don't matter to the hash. A text without enough words has no runs."""
     starts, ends, hashes, upto, at = [], [], [], [0], 0
@@ -42,16 +43,22 @@ def sentence_runs(text: str, min_sentences: int = MIN_SENTENCES, min_words: int
             hashes.append(_hash(" ".join(words).encode("utf-8", "replace")))
             upto.append(upto[-1] + len(words))
         at = then
-    runs, last = [], 0
+    runs, last = set(), 0
     for first in range(len(starts)):
         last = max(last, first + min_sentences)
         while last < len(upto) and upto[last] - upto[first] < min_words:
             last += 1
         if last >= len(upto):
             break
-        key = int.from_bytes(_hash(b"".join(hashes[first:last])), "big", signed=True)
-        runs.append((starts[first], ends[last - 1], key))
-    return runs
+        runs.add((first, last))
+    first = 0
+    for last in range(min_sentences, len(upto)):
+        while first + min_sentences < last and upto[last] - upto[first + 1] >= min_words:
+            first += 1
+        if upto[last] - upto[first] >= min_words:
+            runs.add((first, last))
+    return [(starts[first], ends[last - 1], int.from_bytes(_hash(b"".join(hashes[first:last])), "big", signed=True))
+            for first, last in sorted(runs)]
 
 
 def _without(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
