@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,40 +23,75 @@ from vidpulse.llm.common import saved, text_or_empty
 #: A run has at least so many sentences and words.
 MIN_SENTENCES = 2
 MIN_WORDS = 20
-_BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*|\s+(?=[A-ZÀ-ÖØ-Þ])")
+#: Sentences of so many words are cut into parts.
+LONG_SENTENCE = 40
+#: About one word in so many ends a part.
+PART_WORDS = 4
+#: So many letters count as a word in scripts without spaces between words.
+WORD_LETTERS = 2
+_BREAK = re.compile(r"(?<=[.!?…؟۔।॥။።։])\s+|\s*\n\s*|\s+(?=[A-ZÀ-ÖØ-Þ])"
+                    r"|(?<=[。！？｡])(?![」』”’）])\s*|(?<=[。！？｡][」』”’）])\s*")
+#: Letters of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_LETTERS = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_UNSPACED = re.compile(f"[{_LETTERS}]")
+_TOKEN = re.compile(rf"[{_LETTERS}]|[^\s{_LETTERS}]+")
+_COMMAS = tuple(",;:，、；：،؛")
 
 
 def _hash(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=8).digest()
 
 
+def _size(words: list[str], unspaced: bool) -> int:
+    """Length in letters of scripts without spaces; any other word counts as ``WORD_LETTERS`` of them."""
+    return sum(len(_UNSPACED.findall(w)) or WORD_LETTERS for w in words) if unspaced else WORD_LETTERS * len(words)
+
+
+def _sentences(text: str, unspaced: bool) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and words of each sentence, or of the parts of a very long one."""
+    at = 0
+    for cut in (*_BREAK.finditer(text), None):
+        end, then = (cut.start(), cut.end()) if cut else (len(text), len(text))
+        words = text[at:end].lower().split()
+        if _size(words, unspaced) >= LONG_SENTENCE * WORD_LETTERS:
+            first = None
+            for token in _TOKEN.finditer(text, at, end):
+                first = token.start() if first is None else first
+                if token[0].endswith(_COMMAS) or zlib.crc32(token[0].lower().encode("utf-8", "replace")) % PART_WORDS == 0:
+                    yield first, token.end(), text[first:token.end()].lower().split()
+                    first = None
+            at = end if first is None else first
+            words = text[at:end].lower().split()
+        if words:
+            yield at, end, words
+        at = then
+
+
 def sentence_runs(text: str, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS
                   ) -> list[tuple[int, int, int]]:
     """The shortest long-enough runs from and up to each sentence, as (start, end, hash of the words).
 
     Case and white space don't matter to the hash. A text without enough words has no runs."""
-    starts, ends, hashes, upto, at = [], [], [], [0], 0
-    for cut in (*_BREAK.finditer(text), None):
-        end, then = (cut.start(), cut.end()) if cut else (len(text), len(text))
-        if words := text[at:end].lower().split():
-            starts.append(at)
-            ends.append(end)
-            hashes.append(_hash(" ".join(words).encode("utf-8", "replace")))
-            upto.append(upto[-1] + len(words))
-        at = then
+    starts, ends, hashes, upto = [], [], [], [0]
+    unspaced, least = bool(_UNSPACED.search(text)), min_words * WORD_LETTERS
+    for start, end, words in _sentences(text, unspaced):
+        starts.append(start)
+        ends.append(end)
+        hashes.append(_hash(" ".join(words).encode("utf-8", "replace")))
+        upto.append(upto[-1] + _size(words, unspaced))
     runs, last = set(), 0
     for first in range(len(starts)):
         last = max(last, first + min_sentences)
-        while last < len(upto) and upto[last] - upto[first] < min_words:
+        while last < len(upto) and upto[last] - upto[first] < least:
             last += 1
         if last >= len(upto):
             break
         runs.add((first, last))
     first = 0
     for last in range(min_sentences, len(upto)):
-        while first + min_sentences < last and upto[last] - upto[first + 1] >= min_words:
+        while first + min_sentences < last and upto[last] - upto[first + 1] >= least:
             first += 1
-        if upto[last] - upto[first] >= min_words:
+        if upto[last] - upto[first] >= least:
             runs.add((first, last))
     return [(starts[first], ends[last - 1], int.from_bytes(_hash(b"".join(hashes[first:last])), "big", signed=True))
             for first, last in sorted(runs)]
