@@ -26,10 +26,16 @@ Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-#: Conversations are rendered in segments of so many turns at most.
+#: Templates that treat each turn alone render conversations in segments of so many turns at most.
 SEGMENT_TURNS = 64
 
 
+def treats_turns_alone(template: Template) -> Template:
+    """Declare that what ``template`` writes for a turn never depends on other turns."""
+    template.treats_turns_alone = True
+    return template
+
+
 def escape(text: str) -> str:
     """Make control strings in a text harmless: ``<|`` gets a backslash in between, and one that is
     already there gets one more."""
@@ -40,6 +46,7 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+@treats_turns_alone
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: each turn between control strings, its role on a line of its own."""
     role = lambda r: escape(r).replace("\\", "\\\\").replace("\n", "\\n")
@@ -97,8 +104,8 @@ def _in_order(rows: DataFrame, *order: Column) -> DataFrame:
     return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
 
 
-def _segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[object, int, list[Turn]]]:
-    """Up to ``size`` consecutive turns of one conversation at a time, with the segment's number."""
+def _segments(batches: Iterator[pa.RecordBatch], size: int | None) -> Iterator[tuple[object, int, list[Turn]]]:
+    """Up to ``size`` consecutive turns of one conversation at a time, or all, with the segment's number."""
     now, number, turns = None, 0, []
     for batch in batches:
         for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
@@ -113,22 +120,25 @@ def _segments(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[ob
 
 def format_conversations(rows: DataFrame, template: Template = marked_turns,
                          segment_turns: int = SEGMENT_TURNS) -> DataFrame:
-    """Format every conversation, one row for each ``segment_turns`` turns of it.
+    """Format every conversation: one row, or one for each ``segment_turns`` turns if the template is
+    declared by ``treats_turns_alone``.
 
     ``rows`` has ``conv_id, turn, role, text``; other columns are ignored. Turns go by ``turn``, nulls
     first, then role and text; repeated rows are turns of their own. A null role or text is empty, and
     rows with a null ``conv_id`` are one conversation. Returns ``conv_id``, ``segment`` (from 0), ``formatted`` text,
     ``turns``, their number, ``loss`` spans (start and end in characters), and ``rewrites``, the number of turns at which
-    the template changed earlier text. Longer conversations are split because rendering all their
-    beginnings takes time by the square of their length. Without rows the result is empty.
+    the template changed earlier text. Rendering all beginnings of a conversation takes time by the square of
+    its length, which segments avoid; other templates need to see the whole conversation. Without rows the
+    result is empty.
     """
+    size = segment_turns if getattr(template, "treats_turns_alone", False) else None
     conv_type = to_arrow_type(rows.schema["conv_id"].dataType)
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     schema = pa.schema([("conv_id", conv_type), ("segment", pa.int64()), ("formatted", pa.string()),
                         ("turns", pa.int64()), ("loss", spans), ("rewrites", pa.int64())])
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for conv, number, turns in _segments(batches, segment_turns):
+        for conv, number, turns in _segments(batches, size):
             done = render_incrementally(turns, template)
             yield pa.RecordBatch.from_pylist([{
                 "conv_id": conv, "segment": number, "formatted": done.text, "turns": len(turns),
