@@ -103,3 +103,38 @@ def mix_targets(sizes: dict[str | None, int], weights=(5, 2, 1), share=1.5, most
         left -= sum(target[s] for s in full)
         free -= full
     return target
+
+
+def runs(words: list[str], least: int = 24) -> list[tuple[int, int, int]]:
+    """Start, length and period of all stretches that repeat a period three times or more."""
+    found = {}
+    for q in range(len(words) // 3, 0, -1):
+        start = 0
+        for i in range(len(words) - q + 1):
+            if i == len(words) - q or words[i] != words[i + q]:
+                if i > start and i + q - start >= max(least, 3 * q):
+                    found[start, i + q - start] = q
+                start = i + 1
+    return sorted(((s, n, q) for (s, n), q in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def phrases(rows: list[tuple[str | None, str | None]], best: int = 2000) -> list[tuple]:
+    """``lang, rank, phrase, a, l, r, n, score`` of the collocations in (lang, text) rows."""
+    counts, out = defaultdict(lambda: defaultdict(int)), []
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(LOWER)):
+            own = re.findall(r"[^\x20\x09]+", piece)
+            for k in range(4):
+                for i in range(len(own) - max(k, 1) + 1):
+                    counts[lang or "und"][tuple(own[i:i + k])] += 1
+    for lang, f in counts.items():
+        found = []
+        for p in [p for p, a in f.items() if len(p) > 1 and a >= 10]:
+            longer = [f[q] for q in (f if len(p) == 2 else ()) if len(q) == 3 and f[q] >= 10 and p in (q[:2], q[1:])]
+            if 100 * max(longer, default=0) < 50 * f[p] or not longer:
+                score, _, left, right = min((10 ** 6 * f[p] ** 2 // (f[p[:k]] * f[p[k:]]), k, f[p[:k]], f[p[k:]])
+                                            for k in range(1, len(p)))
+                found.append((-score, -f[p], " ".join(p).encode(), left, right))
+        out += [(lang, i + 1, p.decode(), -a, left, right, f[()], -score)
+                for i, (score, a, p, left, right) in enumerate(sorted(found)[:best])]
+    return sorted(out)

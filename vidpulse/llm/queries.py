@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import (boilerplate, decontaminate, language_id, mixing, near_duplicates, passages,
+from vidpulse.llm import (boilerplate, collocations, decontaminate, language_id, mixing, near_duplicates, passages,
                           secret_scan, url_filter)
 from vidpulse.llm.common import documents
 
@@ -59,3 +59,8 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_id.identify_languages(docs, language_id.learning_rows(docs))
     return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"),
                         "lang_pred", "score", "bits", "accepted")
+
+
+def best_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most often beyond chance."""
+    return collocations.collocations(documents(spark, tables_dir))
