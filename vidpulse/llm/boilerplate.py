@@ -58,11 +58,11 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
              .where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
              .groupBy("doc_id").agg(F.collect_set("line").alias("_drop"))
              .select(F.col("doc_id").alias("_drop_id"), "_drop"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda l: ~F.coalesce(
-        F.array_contains(F.col("_drop"), _line_hash(l)), F.lit(False))), "\n")
-    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["_drop_id"]), "left")
-    cleaned = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(kept)
-    joined = joined.withColumn("text", cleaned)
+    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda l: ~F.coalesce(
+        F.array_contains(drops["_drop"], _line_hash(l)), F.lit(False))), "\n")
+    text = F.when(drops["_drop"].isNull(), docs["text"]).otherwise(kept)
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
-    return joined.select(*docs.columns)
+        new["n_chars"] = F.coalesce(F.length(text).cast("long"), docs["n_chars"])
+    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["_drop_id"]), "left")
+    return joined.select(*(new.get(c, docs[c]).alias(c) for c in docs.columns))

@@ -6,7 +6,7 @@ paragraph can be put in or taken out by adding or subtracting its vector. The ve
 parts:
 
 * four numbers hashed from the whole paragraph, below 2^40 each, which tell unequal texts apart;
-* sixty counters, below 2^20 each and packed three to a number, of the paragraph's hashed word
+* sixty counters, up to a billion each and packed two to a number, of the paragraph's hashed word
   pairs and its first word. Texts that share many word pairs have correlated counters, so that two fingerprints
   alone tell how alike their texts are.
 """
@@ -20,9 +20,9 @@ from vidpulse.llm.common import text_or_empty
 
 EXACT = 4
 EXACT_BITS = 40
-PACKED = 20
-PER_LONG = 3
-COUNTER_BITS = 20
+PACKED = 30
+PER_LONG = 2
+COUNTER_BITS = 30
 LANES = PACKED * PER_LONG
 
 
@@ -52,10 +52,13 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
         F.floor(lane / PER_LONG).alias("_at"),
         F.element_at(F.array(*(F.lit(1 << (COUNTER_BITS * k)) for k in range(PER_LONG))),
                      (lane % PER_LONG + 1).cast("int")).cast("long").alias("_one"))
-    total = lambda c: F.coalesce(F.try_sum(c), F.lit(0))
+    # Halves are summed apart, so that sums wrap at 2^40 without ever overflowing on the way.
+    half = EXACT_BITS // 2
+    wrapped = lambda c: (F.shiftleft(F.sum(F.shiftright(c, half)).bitwiseAND((1 << half) - 1), half)
+                         + F.sum(F.col(c).bitwiseAND((1 << half) - 1)))
     sums = rows.groupBy(*names).agg(
-        *(total(F.col(f"_e{i}")).alias(f"_e{i}") for i in range(EXACT)),
-        *(total(F.when(F.col("_at") == k, F.col("_one")).otherwise(0)).alias(f"_c{k}")
+        *(wrapped(f"_e{i}").alias(f"_e{i}") for i in range(EXACT)),
+        *(F.sum(F.when(F.col("_at") == k, F.col("_one")).otherwise(0)).alias(f"_c{k}")
           for k in range(PACKED)))
     width = {"_e": EXACT_BITS // 4, "_c": COUNTER_BITS * PER_LONG // 4}
     digits = [F.lpad(F.lower(F.hex(F.col(f"{kind}{i}").bitwiseAND(F.lit((1 << 4 * width[kind]) - 1)))),

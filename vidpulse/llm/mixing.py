@@ -121,9 +121,10 @@ def _refine(sized: DataFrame, edge: DataFrame, shift: int) -> DataFrame:
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the documents of which it takes any word, with all their columns and
-    ``copies``, how often each is taken. Rows that share a ``doc_id`` are taken equally often."""
+    ``copies``, how often each is taken. Rows that share a ``doc_id`` are taken equally often.
+    A column ``copies`` of ``docs`` is left out."""
     copies = (mix_sources(docs, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_taken_id"))
               .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_copies")))
-    columns = [F.col(c) for c in docs.columns if c != "copies"]
+    columns = [docs[c] for c in docs.columns if c != "copies"]
     return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_taken_id"])).select(
-        *columns, F.col("_copies").alias("copies"))
+        *columns, copies["_copies"].alias("copies"))

@@ -18,7 +18,7 @@ from vidpulse.llm.common import ascii_lower, saved, text_or_empty
 #: (verdict, host suffix, path prefix); the longest fitting rule wins.
 Rule = tuple[str, str, str]
 
-#: Words by which lists of unwanted sites name hosts. They label the training addresses.
+#: Words by which lists of unwanted sites name hosts. They label addresses where no labels are given.
 UNWANTED_HOST_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "tracker", "xxx")
 
 #: The trees are fitted on so many labelled addresses of each label at most, those with the
@@ -119,20 +119,27 @@ def train_filter(labelled: DataFrame, sample: int = SAMPLE_PER_LABEL, seed: int
     return trees.fit(rows), suffixes
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule],
+def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None = None,
                unwanted: tuple[str, ...] = UNWANTED_HOST_WORDS) -> DataFrame:
     """Allow or block every address.
 
+    The model learns from ``labelled`` (``url`` and ``label``, 1 for unwanted and 0 for wanted; rows with
+    nulls teach nothing).
+
     ``pages`` has ``page_id`` and ``url``; other columns are ignored, and repeated rows give a row
     each. Returns ``page_id, host, path, rule, verdict`` and ``risk``, the model's probability that
-    the address is unwanted. Addresses whose host has a word of ``unwanted`` between dots and
+    the address is unwanted. Without ``labelled``, addresses of ``pages`` whose host has a word of ``unwanted`` between dots and
     hyphens train the model as unwanted, all others as wanted. An address without a host has risk
     0 and is allowed, as is everything if there is nothing to learn from.
     """
-    urls = pages.select("page_id", "url", *(c.alias(k) for k, c in url_parts(F.col("url")).items()))
-    listed = F.col("host").rlike(rf"(^|[.-])({'|'.join(unwanted)})([.-]|$)")
-    labelled = urls.where("host != ''").select("url", "host", "path", listed.cast("int").alias("label"))
-    model, suffixes = train_filter(labelled)
+    parts = [c.alias(k) for k, c in url_parts(F.col("url")).items()]
+    urls = pages.select("page_id", "url", *parts)
+    if labelled is None:
+        listed = F.col("host").rlike(rf"(^|[.-])({'|'.join(unwanted)})([.-]|$)")
+        known = urls.select("url", "host", "path", listed.cast("int").alias("label"))
+    else:
+        known = labelled.select("url", *parts, F.col("label").cast("int").alias("label")).where("label is not null")
+    model, suffixes = train_filter(known.where("host != ''"))
     risk = F.lit(0.0)
     judged = urls
     if model is not None:
