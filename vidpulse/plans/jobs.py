@@ -17,12 +17,15 @@ from vidpulse.operators import browse as B
 from vidpulse.operators import clean as C
 from vidpulse.operators import insights as I
 from vidpulse.operators import latest as L
+from vidpulse.operators import outlook as O
 from vidpulse.operators import quality as Q
 from vidpulse.operators import recent as R
+from vidpulse.operators import relations as RL
 from vidpulse.operators import summaries as SM
 from vidpulse.operators import trends as TR
 from vidpulse.operators import upsert as U
 from vidpulse.plans import analytics as AN
+from vidpulse.plans import curation as CU
 from vidpulse.session import fresh_dir, use_utc
 from vidpulse.sources import ads as AD
 from vidpulse.sources import api as A
@@ -530,3 +533,36 @@ def collect_and_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected rows appended to the log, then recent slices compared per keyword."""
     return AN.collect_and_compare(spark, _responses(spark, tables_dir),
                                   fresh_dir(spark, "video_log"), S.table_path(tables_dir, "video_log"))
+
+
+def curate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log without copies and unusable rows, written by collection day beside a quarantine."""
+    use_utc(spark)
+    return CU.curate_history(S.read_log(spark, S.table_path(tables_dir, "video_log")), fresh_dir(spark, "history"))
+
+
+# -- relations and outlook ---------------------------------------------------------------
+
+def advertiser_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business names and landing domains grouped by the ads that they share."""
+    return RL.advertiser_groups(S.read_ads(spark, S.table_path(tables_dir, "ads")))
+
+
+def keyword_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of keywords by the share of videos that both found."""
+    return RL.keyword_similarity(_clean_log(spark, tables_dir))
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dashboard record beside what the log knew of its video at that time."""
+    return O.feed_freshness(_feeds(spark, tables_dir), _clean_log(spark, tables_dir))
+
+
+def channel_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video's views against the median of its channel."""
+    return O.channel_outliers(_clean_log(spark, tables_dir))
+
+
+def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video's views in a week, and a check on its last observed day."""
+    return O.view_forecast(_clean_log(spark, tables_dir))
