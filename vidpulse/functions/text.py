@@ -83,17 +83,24 @@ def utc_date(ts: Column | str) -> Column:
 
 def _utc_wallclock(ts: Column | str) -> Column:
     """The UTC wall-clock reading of an instant, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    seconds = F.unix_micros(_col(ts).cast("timestamp")).cast("decimal(18, 0)") / F.lit(1_000_000)
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18, 6)"))
+
+
+def _utc_seconds(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC. Formatting would read the clock in the session's time zone, where
+    some hours are missing and others come twice."""
+    return F.substring(_utc_wallclock(ts).cast("string"), 1, 19)
 
 
 def utc_iso_text(ts: Column | str) -> Column:
     """A UTC time as ``yyyy-MM-ddTHH:mm:ss[.ffffff]+00:00``, the fraction left out when zero."""
     micros = F.pmod(F.unix_micros(_col(ts)), F.lit(1_000_000))
-    secs = F.date_format(_utc_wallclock(ts), "yyyy-MM-dd'T'HH:mm:ss")
+    secs = F.translate(_utc_seconds(ts), " ", "T")
     frac = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
     return F.concat(secs, frac, F.lit("+00:00"))
 
 
 def utc_seconds_text(ts: Column | str) -> Column:
     """A UTC time as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(_utc_wallclock(ts), "yyyy-MM-dd HH:mm:ss")
+    return _utc_seconds(ts)
