@@ -16,8 +16,9 @@ from vidpulse.operators.clean import clean_observations
 from vidpulse.operators.outlook import channel_outliers, exact_medians, feed_freshness, view_forecast
 from vidpulse.operators.relations import advertiser_groups, connected_names, keyword_similarity
 from vidpulse.plans import jobs
-from vidpulse.plans.curation import curate_history
-from vidpulse.sources.tables import rename_log
+from vidpulse.operators.trends import daily_video_growth, trend_per_video
+from vidpulse.plans.curation import curate_history, thin_history
+from vidpulse.sources.tables import read_log, rename_log
 
 ADS = "id long, competitor string, inserzionista string, dominio string"
 
@@ -167,3 +168,22 @@ def test_curated_unusable_and_dropped_rows_add_up(spark, scratch):
     assert bad == {6: ["no video id", "no collection time", "negative counter"], 7: ["likes without views"],
                    8: ["no collection time", "likes without views"]}
     assert tuple(spark.read.parquet(f"{scratch}/counts").first()) == (2, 3, 1)
+
+
+def test_a_thinned_log_gives_the_same_trends(spark, data_root, scratch):
+    stored = read_log(spark, f"{data_root}/sf0.001/video_log.parquet")
+    thin_history(stored, f"{scratch}/once", keep_days=3)
+    log, archive = (spark.read.schema(stored.schema).parquet(f"{scratch}/once/{part}") for part in ("log", "archive"))
+    assert archive.count() > 0
+    assert sorted(map(str, log.union(archive).collect())) == sorted(map(str, stored.collect()))
+    clean = lambda rows: clean_observations(rename_log(rows))
+    for result in (trend_per_video, daily_video_growth):
+        assert sorted(map(str, result(clean(log)).collect())) == sorted(map(str, result(clean(stored)).collect()))
+    thin_history(log, f"{scratch}/twice", keep_days=3)
+    assert tuple(spark.read.parquet(f"{scratch}/twice/counts").first()) == (log.count(), 0)
+
+
+def test_logs_without_times_stay_whole(spark, scratch):
+    rows = [(1, "v", "1", "0", "0", 0.0, "k", None), (2, None, "1", "0", "0", 0.0, "k", "never")]
+    assert {r.seq for r in thin_history(log_rows(spark, rows), f"{scratch}/a").collect()} == {1, 2}
+    assert thin_history(log_rows(spark, []), f"{scratch}/b").collect() == []

@@ -1,15 +1,16 @@
-"""Turning the raw log into a trusted history, with everything else accounted for."""
+"""Turning the raw log into a trusted history and keeping it small, with every row accounted for."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse import sqlref
 from vidpulse.functions.text import utc_date
 from vidpulse.operators.clean import clean_observations
+from vidpulse.operators.latest import newest_first
 from vidpulse.sources.tables import rename_log
 
 HISTORY_COLUMNS = ["seq", "video_id", "title", "channel", "views", "likes", "comments", "engagement_rate",
@@ -48,6 +49,46 @@ def curate_history(stored: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.schema(usable.schema).parquet(history).select(*HISTORY_COLUMNS)
 
 
+def thin_history(stored: DataFrame, out_dir: str, keep_days: int = 30) -> DataFrame:
+    """Write the log rows that trends and daily growth still need to ``out_dir/log`` and all others to
+    ``out_dir/archive``, as stored. Returns ``seq, video_id, collected_at`` of the staying rows.
+
+    A row stays if it was collected in the last ``keep_days`` times 24 hours before the newest row of all, if it
+    is one of its video's two newest rows or the newest of its UTC day, or if it has no video id or no readable
+    time. Thinning the staying rows again archives nothing. ``out_dir/counts`` has the number of both."""
+    spark = stored.sparkSession
+    clean = clean_observations(rename_log(stored)).select("seq", "video_id", "collected_at")
+    newest = clean.agg(F.max(F.unix_micros("collected_at"))).first()[0]
+    recent = F.unix_micros("collected_at") >= F.lit((newest or 0) - keep_days * 86_400_000_000)
+    old = clean.where("video_id is not null and collected_at is not null").where(~recent)
+    # Both are reduced before the shuffle, so a video with much of the log is no burden.
+    two = Window.partitionBy("video_id").orderBy(*newest_first())
+    newest_two = clean.where("video_id is not null").withColumn("_n", F.row_number().over(two)).where("_n <= 2").select("seq")
+    newest_of_day = (clean.where("video_id is not null and collected_at is not null")
+                     .groupBy("video_id", utc_date("collected_at").alias("day"))
+                     .agg(F.max(F.struct("collected_at", "seq"))["seq"].alias("seq")).select("seq"))
+    archived = os.path.join(out_dir, "archived_ids")
+    old.select("seq").join(newest_two.union(newest_of_day).distinct(), "seq", "left_anti").write.parquet(archived)
+    gone = spark.read.parquet(archived).withColumnRenamed("seq", "id")
+    log, archive = os.path.join(out_dir, "log"), os.path.join(out_dir, "archive")
+    stored.join(gone, "id", "left_anti").select(*stored.columns).write.parquet(log)
+    stored.join(gone, "id", "left_semi").select(*stored.columns).write.parquet(archive)
+    read = lambda path: spark.read.schema(stored.schema).parquet(path)
+    counts = {"staying": read(log).count(), "archived": read(archive).count()}
+    spark.createDataFrame([tuple(counts.values())], "staying long, archived long").write.parquet(os.path.join(out_dir, "counts"))
+    print("log:", ", ".join(f"{value} {name}" for name, value in counts.items()))
+    return clean_observations(rename_log(read(log))).select("seq", "video_id", "collected_at")
+
+
+# -- reference SQL (DuckDB), compared with the operators in the tests --------------------
+
+THIN_HISTORY_SQL = f"""WITH {sqlref.clean_log_cte()},
+ranked AS (SELECT seq, video_id, collected_at, max(collected_at) OVER () AS newest,
+  row_number() OVER (PARTITION BY video_id ORDER BY {sqlref.NEWEST_FIRST}) AS n,
+  row_number() OVER (PARTITION BY video_id, collected_at::DATE ORDER BY {sqlref.NEWEST_FIRST}) AS of_day FROM clean)
+SELECT seq, video_id, collected_at FROM ranked
+WHERE video_id IS NULL OR collected_at IS NULL OR collected_at >= newest - INTERVAL 720 HOURS OR n <= 2 OR of_day = 1"""
+
 CURATE_HISTORY_SQL = f"""WITH {sqlref.clean_log_cte()},
 first AS (SELECT min(id) AS seq FROM video_log GROUP BY ALL_BUT_ID)
 SELECT seq, video_id, title, channel, views, likes, comments, engagement_rate, region, keyword,

@@ -541,6 +541,12 @@ def curate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CU.curate_history(S.read_log(spark, S.table_path(tables_dir, "video_log")), fresh_dir(spark, "history"))
 
 
+def thin_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log without old rows that no trend needs, which are written to an archive."""
+    use_utc(spark)
+    return CU.thin_history(S.read_log(spark, S.table_path(tables_dir, "video_log")), fresh_dir(spark, "thinned"))
+
+
 # -- relations and outlook ---------------------------------------------------------------
 
 def advertiser_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
