@@ -12,8 +12,10 @@ from vidpulse.functions.aggregate import count_sum, exact_mean
 from vidpulse.functions.bodies import parse_body
 from vidpulse.functions.numeric import engagement_rate
 from vidpulse.functions.text import snapshot_bucket, utc_date
+from vidpulse.operators import quality as Q
 from vidpulse.operators.browse import filter_channel, search_text
 from vidpulse.operators.clean import clean_observations
+from vidpulse.operators.latest import newest_two
 from vidpulse.operators.ranking import global_rank
 from vidpulse.operators.trends import trend_per_keyword
 from vidpulse.plans import analytics, jobs, streams
@@ -110,3 +112,17 @@ def test_the_run_shows_its_summary(spark, scratch, capsys):
     analytics.run_analytics(scan_observations(spark, f"{scratch}/log"), f"{scratch}/reports")
     shown = capsys.readouterr().out
     assert "rows_total 2" in shown and "top video: " in shown and "top keyword: " in shown
+
+
+def test_the_run_summary_equals_the_validation_summary(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        clean = clean_observations(scan_observations(spark, f"{data_root}/{folder}/video_log.parquet"))
+        for rows in (clean, clean.limit(0), clean.where("video_id is null").limit(1)):
+            got = Q.summary_from_counts(Q.counts_per_snapshot(rows), newest_two(rows))
+            assert got.collect() == Q.validation_summary(rows).collect()
+
+
+def test_repeated_rows_are_found_in_two_scans(spark, data_root):
+    raw = scan_observations(spark, f"{data_root}/sf0.001/video_log.parquet")
+    plan = Q.duplicate_rows(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation ") == 1  # and one more for the saved counts

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from conftest import log_rows
 from vidpulse.operators import latest as L
 from vidpulse.operators import trends as TR
 from vidpulse.operators.clean import clean_observations
@@ -98,6 +99,9 @@ def test_collect_incremental_restart_and_replay(spark, data_root, scratch):
         stream = SC.read_landing_stream(spark, landing, max_files_per_trigger=1)
         run_until_caught_up(lambda: SC.start_collect_incremental(stream, log_dir, state_dir, ckpt,
                                                                  compact_every=2))
+    with open(os.path.join(ckpt, "offsets", "0")) as started:
+        assert "RocksDBStateStoreProvider" in started.read()
+    assert "RocksDB" not in (spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "")
     # A request landing again later is not processed twice.
     replay = os.path.join(scratch, "replay.parquet")
     pq.write_table(pq.read_table(src).slice(0, 5), replay)
@@ -197,3 +201,14 @@ def test_streams_over_an_empty_log(spark, scratch):
     counts = streams.stream_snapshot_counts(spark, tables)
     assert counts.collect() == [] and counts.columns == ["snapshot", "keyword", "observations", "views_sum"]
     assert streams.stream_trend_per_video(spark, tables).collect() == []
+
+
+def test_trend_stream_counts_times_of_rows_without_an_id(spark, scratch):
+    stored = log_rows(spark, [(1, "a", "10", "1", "0", 10.0, "k", "not a date"),
+                              (2, None, "10", "1", "0", 10.0, "k", "2025-08-01 00:00:00")])
+    stored.write.parquet(os.path.join(scratch, "video_log.parquet"))
+    from vidpulse.plans import streams
+
+    got = streams.stream_trend_per_video(spark, scratch).collect()
+    assert [r.video_id for r in got] == ["a"]
+    assert _norm(got) == _norm(jobs.trend_per_video(spark, scratch).collect())

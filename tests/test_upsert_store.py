@@ -128,3 +128,48 @@ def test_attached_log_is_read_not_copied(spark, data_root, scratch):
     new = sorted((r.seq, r.views) for r in rows.where(F.col("seq") > top).collect())
     assert new == [(top + 1, "8"), (top + 2, "7")]
     assert not os.path.exists(os.path.join(log, "versions"))
+
+
+def test_a_retried_batch_replaces_days_it_no_longer_has(spark, scratch):
+    log = os.path.join(scratch, "log")
+    ST.append_observations(_obs(spark, [(1, 1, "2025-01-01 10:00:00"), (2, 2, "2025-01-02 10:00:00")]), log, 1)
+    ST.append_observations(_obs(spark, [(1, 3, "2025-01-03 10:00:00")]), log, 1)
+    ST.append_observations(_obs(spark, [(1, 4, "2025-01-01 10:00:00")]), log, 2)
+    assert sorted((r.seq, r.views) for r in ST.read_log_table(spark, log).collect()) == [(1, "3"), (2, "4")]
+
+
+def test_half_a_write_is_not_read(spark, scratch, monkeypatch):
+    table = os.path.join(scratch, "t")
+    rows = spark.range(4)
+    assert ST.read_batches(spark, table, rows.schema).collect() == []
+    ST.write_batch(rows, table, 1)
+    with monkeypatch.context() as m:  # the run ends after the rows and before the commit
+        m.setattr(ST, "_commit", lambda *a: None)
+        ST.write_batch(spark.range(9), table, 1)
+        ST.write_batch(spark.range(9), table, 2)
+    assert ST.read_batches(spark, table, rows.schema).count() == 4
+
+
+def test_changes_are_read_from_the_newest_complete_version_on(spark, scratch):
+    table = os.path.join(scratch, "t")
+    rows = spark.range(1)
+    same = lambda df: df
+    read = lambda **at: sorted(r.id for r in ST.read_merged(spark, table, same, rows.schema, **at).collect())
+    assert ST.read_merged(spark, table, same, rows.schema) is None
+    for version in (1, 2):
+        ST.write_change(spark.range(version, version + 1), table, version)
+    assert read() == [1, 2]
+    ST.write_version(spark.range(10, 12), table, 3)
+    ST.write_change(spark.range(4, 5), table, 4)
+    ST.write_change(spark.range(5, 6), table, 4)
+    assert read() == [5, 10, 11] and read(at_most=3) == [10, 11] and read(at_most=2) == [1, 2]
+
+
+def test_a_new_state_table_holds_no_copy_of_the_old_state(spark, scratch):
+    from vidpulse.plans.analytics import upsert_and_write
+
+    state = _state(spark, [("a", "old", 1, "t"), ("x", "keep", 5, "t")])
+    for title in ("new", "newer"):
+        out = upsert_and_write(state, _batch(spark, [(1, "a", title, 2, "t")]), scratch)
+        assert sorted((r.video_id, r.titolo) for r in out.collect()) == [("a", title), ("x", "keep")]
+    assert sorted(os.listdir(os.path.join(scratch, "versions"))) == ["version-0", "version-1"]

@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from vidpulse import sqlref
 from vidpulse.functions.numeric import engagement_rate, parse_count
-from vidpulse.functions.text import DATE_PREFIX_PATTERN
+from vidpulse.functions.text import DATE_PREFIX_PATTERN, snapshot_bucket
 from vidpulse.operators.latest import rebuild_state_from_log
+from vidpulse.session import work_root
 
 COUNTERS = ("views", "likes", "comments")
 
@@ -44,27 +45,63 @@ def validation_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def counts_per_snapshot(clean: DataFrame, grain: str = "minute") -> DataFrame:
+    """Per snapshot (null where the time is unreadable) the rows, those without an id and the
+    suspicious ones: a small table that tells both the summary and the newest snapshots."""
+    return clean.groupBy(snapshot_bucket("collected_at", grain).alias("snapshot")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("video_id").isNull()).alias("null_ids"),
+        _count_if((F.col("views") == 0) & (F.col("likes") > 0)).alias("suspicious"))
+
+
+def summary_from_counts(per_snapshot: DataFrame, newest_two: DataFrame) -> DataFrame:
+    """``validation_summary`` without another look at the log, from ``counts_per_snapshot`` and
+    ``latest.newest_two``. An id with a newest row but no second one occurs once; all other rows
+    share their id with another."""
+    zero = F.lit(0).cast("bigint")
+    totals = per_snapshot.agg(
+        F.coalesce(F.sum("rows"), zero).alias("rows_total"),
+        F.coalesce(F.sum("null_ids"), zero).alias("null_video_id"),
+        F.coalesce(F.sum(F.when(F.col("snapshot").isNull(), F.col("rows"))), zero).alias("invalid_dates"),
+        F.coalesce(F.sum("suspicious"), zero).alias("suspicious"), F.lit(1).alias("_k"))
+    once = newest_two.agg((F.count_if(F.col("_rn") == 1) - F.count_if(F.col("_rn") == 2)).alias("_once"),
+                          F.lit(1).alias("_k"))
+    return totals.join(once, "_k").select(
+        "rows_total", "null_video_id", (F.col("rows_total") - F.col("_once")).alias("dup_video_id"),
+        "invalid_dates", "suspicious")
+
+
 #: A key with more than one row in so many is hot. There can be no more hot keys than this.
 HOT_ONE_IN = 10_000
+_SPREAD = 1 << 20
 
 
 def duplicate_rows(raw: DataFrame, keys: tuple[str, ...] = ("video_id",)) -> DataFrame:
     """Every row whose key occurs on two or more rows, with ``n``, the rows sharing its key.
 
-    Keys compare exactly and null keys count as one shared value. Rows of hot keys take ``n``
-    from the broadcast list of those keys and are never shuffled; only the others are joined with
-    their counts.
+    Keys compare exactly and null keys count as one shared value. The log is read twice: for the
+    counts per key, which are saved in ``spark.checkpoint.dir``, and for the rows. Rows of hot keys
+    take ``n`` from the broadcast list of those keys and are then spread over all tasks, while
+    the others meet their counts.
     """
-    least = raw.count() / HOT_ONE_IN
-    named = {k: f"_dup_{k}" for k in keys}
-    counts = (raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-              .withColumnsRenamed(named))
-    same = [F.col(k).eqNullSafe(F.col(v)) for k, v in named.items()]
-    rows = raw.select("seq", *keys)
-    hot = F.broadcast(counts.where(F.col("n") > least))
-    return (rows.join(hot, same).select("seq", *keys, "n")
-            .unionByName(rows.join(hot, same, "left_anti").join(counts.where(F.col("n") <= least), same)
-                         .select("seq", *keys, "n")))
+    work_root(raw.sparkSession)
+    all_counts = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = all_counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    is_hot = F.col("n") > total / HOT_ONE_IN
+    repeated = all_counts.where(F.col("n") > 1)
+
+    def named(counts: DataFrame, side: str) -> tuple[DataFrame, list]:
+        names = {k: f"_{side}_{k}" for k in keys}
+        return (counts.withColumnsRenamed({**names, "n": f"_{side}_n"}),
+                [F.col(k).eqNullSafe(F.col(v)) for k, v in names.items()])
+
+    hot, same_hot = named(repeated.where(is_hot), "hot")
+    other, same_other = named(repeated.where(~is_hot), "other")
+    place = F.when(F.col("_hot_n").isNull(), F.lit(0)).otherwise(F.lit(1) + F.pmod(F.xxhash64("seq"), F.lit(_SPREAD)))
+    rows = (raw.select("seq", *keys).join(F.broadcast(hot), same_hot, "left")
+            .select("seq", *keys, "_hot_n", place.cast("int").alias("_place")))
+    counted = rows.join(other.withColumn("_at", F.lit(0)), [*same_other, F.col("_place") == F.col("_at")], "left")
+    return (counted.select("seq", *keys, F.coalesce("_hot_n", "_other_n").alias("n"))
+            .where(F.col("n").isNotNull()))
 
 
 def null_profile(stored: DataFrame) -> DataFrame:

@@ -133,10 +133,11 @@ def latest_snapshots(clean: DataFrame, grain: str = "minute") -> DataFrame:
     aggregated ``distinct``; the top two from a per-partition top-k, never a global sort.
     """
     snaps = _with_snapshot(clean, grain).select("snapshot").distinct()
-    return _top_two(snaps)
+    return newest_pair(snaps)
 
 
-def _top_two(snaps: DataFrame) -> DataFrame:
+def newest_pair(snaps: DataFrame) -> DataFrame:
+    """``latest_snapshots`` from a table of distinct snapshots."""
     top = snaps.orderBy(F.col("snapshot").desc()).limit(2)
     return (top.agg(F.min("snapshot").alias("snap_prev"), F.max("snapshot").alias("snap_now"),
                     F.count(F.lit(1)).alias("_n"))
@@ -196,15 +197,15 @@ def compare_snapshots(now: DataFrame, prev: DataFrame) -> DataFrame:
 
 
 def trend_per_keyword(clean: DataFrame, grain: str = "minute", scope: str = "global",
-                      compat: bool = False, sort: bool = True) -> DataFrame:
+                      compat: bool = False, sort: bool = True, pair: DataFrame | None = None) -> DataFrame:
     """Per keyword, mean metrics in the latest snapshot against the one before.
 
     ``scope="global"`` compares the two latest snapshots of the whole log; keywords with rows
     in the latest one get a row, with null baselines when absent from the previous one.
     ``scope="keyword"`` compares each keyword's own two latest snapshots; keywords with fewer
     than two give no row. ``compat=True`` reproduces the old reports: only rows stamped exactly
-    on the minute belong to a snapshot, and a null keyword reads ``none``.
-    Sorted by ``er_pct`` descending, then keyword.
+    on the minute belong to a snapshot, and a null keyword reads ``none``. ``pair`` gives the row
+    of ``latest_snapshots`` where it is known already. Sorted by ``er_pct`` descending, then keyword.
     """
     if scope not in ("global", "keyword"):
         raise ValueError("scope must be 'global' or 'keyword'")
@@ -212,10 +213,9 @@ def trend_per_keyword(clean: DataFrame, grain: str = "minute", scope: str = "glo
         raise ValueError("compat supports the global scope only")
     if compat:
         clean = clean.withColumn("keyword", F.coalesce(F.col("keyword"), F.lit("none")))
-    pair = None
     if scope == "global":
         # Only rows of the two snapshots are aggregated. The pair is one row, so broadcasting it is bounded.
-        pair = latest_snapshots(clean, grain)
+        pair = latest_snapshots(clean, grain) if pair is None else pair
         snapshot = snapshot_bucket("collected_at", grain)
         both = F.broadcast(_tagged_snapshots(pair).select(F.col("snapshot").alias("_of")))
         clean = clean.join(both, snapshot == F.col("_of"), "left_semi")
@@ -232,7 +232,7 @@ def trend_from_sums(all_sums: DataFrame, pair: DataFrame | None = None, scope: s
     stats = stats_from_sums(all_sums.where(F.col("rows") > 0))
     if scope == "global":
         if pair is None:
-            pair = _top_two(all_sums.select("snapshot").distinct())
+            pair = newest_pair(all_sums.select("snapshot").distinct())
         stats = stats.join(F.broadcast(pair), F.col("snapshot").isin(F.col("snap_now"), F.col("snap_prev")))
     else:
         w = Window.partitionBy("keyword").orderBy(F.col("snapshot").desc())

@@ -68,32 +68,33 @@ def run_analytics(raw: DataFrame, out_dir: str, run_ts: dt.datetime | None = Non
     reports and prints the summary, the top videos and keywords. Returns one row per report written
     (``report``, ``rows``); an empty log writes nothing and returns no rows.
 
-    Only bounded results are kept in memory: each video's two newest rows (the clean dataset
-    and the per-video trend come from them) and the per-snapshot keyword sums (the keyword
-    trend comes from them). The log itself is never cached; it is scanned three times, with
-    columns pruned, for those two and for the validation counts.
+    The log itself is never cached. It is scanned three times, with columns pruned: for each
+    video's two newest rows (the clean dataset and the per-video trend come from them), for the
+    counts per snapshot (the summary and the two newest snapshots) and for the rows of those two
+    snapshots (the keyword trend). Only these results are kept.
     """
     spark = raw.sparkSession
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     clean = clean_observations(raw)
     top2 = L.newest_two(clean).persist(StorageLevel.MEMORY_AND_DISK)
-    sums = TR.keyword_snapshot_sums(clean, "minute").persist(StorageLevel.MEMORY_AND_DISK)
+    counts = Q.counts_per_snapshot(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    pair = TR.newest_pair(counts.select("snapshot").where(F.col("snapshot").isNotNull()))
+    keywords = TR.trend_per_keyword(clean, pair=pair).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if top2.isEmpty():
             return spark.createDataFrame([], "report string, rows bigint")
-        summary = Q.validation_summary(clean).first()
-        _show("validation summary", summary)
+        _show("validation summary", Q.summary_from_counts(counts, top2).first())
         dataset = top2.where(F.col("_rn") == 1).drop("_rn")
-        written = write_reports(dataset, TR.trend_from_newest_two(top2), TR.trend_from_sums(sums),
-                                out_dir, run_ts, count_written=False)
+        written = write_reports(dataset, TR.trend_from_newest_two(top2), keywords, out_dir, run_ts,
+                                count_written=False)
         for row in TR.top_videos(TR.trend_from_newest_two(top2, sort=False), top_k).collect():
             _show("top video", row)
-        for row in TR.top_keywords(TR.trend_from_sums(sums, sort=False), top_k).collect():
+        for row in TR.top_keywords(keywords, top_k).collect():
             _show("top keyword", row)
         return written.select("report", "rows")
     finally:
-        top2.unpersist()
-        sums.unpersist()
+        for kept in (top2, counts, keywords):
+            kept.unpersist()
 
 
 def collected_log_rows(responses: DataFrame) -> DataFrame:
@@ -146,18 +147,16 @@ def rebuild_state(clean: DataFrame, state_dir: str, version: int | None = None)
 
 def upsert_and_write(current: DataFrame, batch: DataFrame, state_dir: str,
                      rejected=None) -> DataFrame:
-    """Upsert ``batch`` into ``current``, write the result as a new version of the state table
-    (``current`` becomes version 0 when the table is new) and print the upsert counts."""
+    """Upsert ``batch`` into the newest version of the state table (into ``current``, read where it
+    is stored, when the table is new), write the result as the next version and print the counts."""
     spark = current.sparkSession
     latest = ST.latest_version(spark, state_dir)
-    if latest is None:
-        ST.write_version(current, state_dir, 0)
-        latest = 0
-    base = ST.read_version(spark, state_dir, latest)
+    base = current if latest is None else ST.read_version(spark, state_dir, latest)
     counts = upsert_counts(base, batch, rejected).first()
     _show("upsert counts", counts)
-    ST.write_version(upsert_videos(base, batch, rejected), state_dir, latest + 1)
-    return ST.read_version(spark, state_dir, latest + 1)
+    version = 0 if latest is None else latest + 1
+    ST.write_version(upsert_videos(base, batch, rejected), state_dir, version)
+    return ST.read_version(spark, state_dir, version)
 
 
 __all__ = ["append_and_read", "collect_and_compare", "rebuild_state", "run_analytics",

@@ -1,17 +1,17 @@
 """Writers: versioned tables, batch-keyed tables (the observation log) and CSV reports.
 
-No table format with MERGE (Delta, Iceberg) is assumed, and nothing is ever overwritten or
-deleted. Every write goes to a new attempt folder and becomes visible only when a row naming
-that folder is appended to the table's commit log (``_commits/``, JSON rows ``version, path,
-kind, committed_at``). Readers take, for each version, the most recently committed attempt.
-So readers never see half a write, older versions stay readable, and a retried write simply
-commits a newer attempt of the same version instead of adding to it.
+Tables are plain Parquet folders partitioned by batch, to which Spark only appends: nothing is
+overwritten or deleted, so a retried batch can't harm what an earlier run left. Each write
+carries its own attempt number and ends with one row in the table's list of finished writes
+(``_commits/``, JSON rows ``version, path, kind, committed_at``). A read joins the rows with that
+list on the partition columns and keeps the last finished attempt of every batch, so half a write
+is never seen and a retry replaces its batch. The list stays in Spark however long it grows; the
+program that starts the read only ever fetches single rows of it.
 
 * A versioned table holds complete versions (``base``) and, for streams, per-batch
   ``change`` sets that readers reduce together with the newest complete version.
-* A batch-keyed table (the observation log, ingested feed records) is the union of the
-  latest committed attempt of every batch; each attempt can be partitioned, the log by
-  ``collected_date``.
+* A batch-keyed table (the observation log, ingested feed records) is the union of all
+  batches; each can be partitioned further, the log by ``collected_date``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,10 +37,6 @@ BASE, CHANGE, BATCH, ATTACHED = "base", "change", "batch", "attached"
 _FOLDERS = {BASE: "versions", CHANGE: "changes", BATCH: "batches"}
 
 
-def _attempt_path(table_dir: str, version: int, kind: str) -> str:
-    return os.path.join(table_dir, _FOLDERS[kind], f"version-{version}", f"attempt-{uuid.uuid4().hex}")
-
-
 def _commit(spark: SparkSession, table_dir: str, version: int, path: str | None,
             kind: str) -> None:
     row = (int(version), path, kind, time.time_ns() // 1000)
@@ -48,20 +44,12 @@ def _commit(spark: SparkSession, table_dir: str, version: int, path: str | None,
     commit.coalesce(1).write.mode("append").json(os.path.join(table_dir, _COMMITS))
 
 
-def _write_attempt(df: DataFrame, table_dir: str, version: int, kind: str,
-                   partition_by: list[str] | None = None) -> str:
-    path = _attempt_path(table_dir, version, kind)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    _commit(df.sparkSession, table_dir, version, path, kind)
-    return path
-
-
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     """Write ``df`` as the complete version ``version`` of the table and commit it."""
-    return _write_attempt(df, table_dir, version, BASE)
+    path = os.path.join(table_dir, _FOLDERS[BASE], f"version-{version}", f"attempt-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    _commit(df.sparkSession, table_dir, version, path, BASE)
+    return path
 
 
 def write_change(df: DataFrame, table_dir: str, version: int) -> str:
@@ -70,7 +58,7 @@ def write_change(df: DataFrame, table_dir: str, version: int) -> str:
     Readers combine the newest complete version with the later changes (``read_merged``),
     so a stream writes per micro-batch only what the batch changed.
     """
-    return _write_attempt(df, table_dir, version, CHANGE)
+    return _append(df, table_dir, version, CHANGE)
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -87,28 +75,32 @@ def committed_versions(spark: SparkSession, table_dir: str) -> DataFrame:
             .select("version", F.col("_c.path").alias("path"), F.col("_c.kind").alias("kind")))
 
 
-def _commits(spark: SparkSession, table_dir: str) -> list:
-    """The committed versions as a list: one small row per version, read in one job."""
-    return committed_versions(spark, table_dir).collect()
+def _newest(commits: DataFrame, kind: str | None = None, at_most: int | None = None) -> Row | None:
+    """The commit of the highest version (at most ``at_most``), or None."""
+    if kind is not None:
+        commits = commits.where(F.col("kind") == kind)
+    if at_most is not None:
+        commits = commits.where(F.col("version") <= at_most)
+    return commits.orderBy(F.col("version").desc()).first()
 
 
 def latest_version(spark: SparkSession, table_dir: str, at_most: int | None = None) -> int | None:
     """The newest committed version number (at most ``at_most``), or None."""
-    versions = [c.version for c in _commits(spark, table_dir)
-                if at_most is None or c.version <= at_most]
-    return max(versions) if versions else None
+    newest = _newest(committed_versions(spark, table_dir), at_most=at_most)
+    return None if newest is None else newest["version"]
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int | None = None,
                  schema: T.StructType | None = None) -> DataFrame:
     """Read one complete committed version (the newest complete one by default)."""
-    bases = [c for c in _commits(spark, table_dir)
-             if c.kind == BASE and (version is None or c.version == version)]
-    if not bases:
+    commits = committed_versions(spark, table_dir)
+    if version is not None:
+        commits = commits.where(F.col("version") == version)
+    base = _newest(commits, BASE)
+    if base is None:
         raise FileNotFoundError(f"no committed complete version in {table_dir}")
-    path = max(bases, key=lambda c: c.version).path
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.parquet(base["path"])
 
 
 def read_merged(spark: SparkSession, table_dir: str, reduce, schema: T.StructType,
@@ -117,60 +109,73 @@ def read_merged(spark: SparkSession, table_dir: str, reduce, schema: T.StructTyp
 
     That is ``reduce`` over the rows of the newest complete version and of every later
     change. ``reduce`` must be associative (the newest row per key, the top rows per key), so
-    reducing changes batch by batch and reducing them all at once agree. Only the commit
-    list, one small row per version, is read on the driver.
+    reducing changes batch by batch and reducing them all at once agree.
     """
-    commits = [c for c in _commits(spark, table_dir) if at_most is None or c.version <= at_most]
-    if not commits:
-        return None
-    bases = [c.version for c in commits if c.kind == BASE]
-    start = max(bases) if bases else None
-    paths = sorted((c.version, c.path) for c in commits
-                   if (c.kind == BASE and c.version == start)
-                   or (c.kind == CHANGE and (start is None or c.version > start)))
-    rows = spark.read.schema(schema).parquet(*[p for _, p in paths])
-    return reduce(rows)
+    commits = committed_versions(spark, table_dir)
+    base = _newest(commits, BASE, at_most)
+    changes = commits
+    if at_most is not None:
+        changes = changes.where(F.col("version") <= at_most)
+    if base is not None:
+        changes = changes.where(F.col("version") > base["version"])
+    later = _rows_of(spark, table_dir, schema, changes, CHANGE, None if base is None else base["version"])
+    if base is None:
+        return None if later is None else reduce(later)
+    rows = spark.read.schema(schema).parquet(base["path"])
+    return reduce(rows if later is None else rows.unionByName(later))
 
 
 _BATCH_COLS = ("commit_batch", "commit_attempt")
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int,
-                partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as batch ``batch_id`` of a batch-keyed table; a retried batch replaces
-    the earlier attempt for readers.
-
-    All batches share one Parquet root partitioned by ``partition_by`` and then by batch and
-    attempt, so the table reads as one dataset; rows are only ever appended.
-    """
+def _append(df: DataFrame, table_dir: str, batch_id: int, kind: str,
+            partition_by: list[str] | None = None) -> str:
+    """Append ``df`` as one attempt of a batch. All batches share one Parquet root partitioned by
+    ``partition_by`` and then by batch and attempt, so the table reads as one dataset."""
     attempt = uuid.uuid4().hex
     out = df.withColumns({"commit_batch": F.lit(int(batch_id)).cast("bigint"),
                           "commit_attempt": F.lit(attempt)})
     (out.write.mode("append").partitionBy(*(partition_by or []), *_BATCH_COLS)
-     .parquet(os.path.join(table_dir, _FOLDERS[BATCH])))
-    _commit(df.sparkSession, table_dir, batch_id, attempt, BATCH)
+     .parquet(os.path.join(table_dir, _FOLDERS[kind])))
+    _commit(df.sparkSession, table_dir, batch_id, attempt, kind)
     return attempt
 
 
+def _rows_of(spark: SparkSession, table_dir: str, schema: T.StructType, commits: DataFrame, kind: str,
+             after: int | None = None) -> DataFrame | None:
+    """The rows of the given commits of one kind, or None if there are none.
+
+    Spark broadcasts the commits while they are small enough and then reads only their
+    partitions; batches up to ``after`` are left out when files are listed.
+    """
+    finished = commits.where(F.col("kind") == kind).select(
+        F.col("version").alias("commit_batch"), F.col("path").alias("commit_attempt"))
+    if finished.isEmpty():
+        return None
+    full = T.StructType(schema.fields + [T.StructField("commit_batch", T.LongType()),
+                                         T.StructField("commit_attempt", T.StringType())])
+    data = spark.read.schema(full).parquet(os.path.join(table_dir, _FOLDERS[kind]))
+    if after is not None:
+        data = data.where(F.col("commit_batch") > after)
+    return data.join(finished, list(_BATCH_COLS), "left_semi").select(*schema.fieldNames())
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int,
+                partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as batch ``batch_id`` of a batch-keyed table; a retried batch replaces
+    the earlier attempt for readers."""
+    return _append(df, table_dir, batch_id, BATCH, partition_by)
+
+
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType,
                  exclude: int | None = None) -> DataFrame:
     """The rows of the latest committed attempt of every batch (empty if none), optionally
     without batch ``exclude``. Attempts that were never committed are not read."""
-    return _read_batches(spark, table_dir, schema, _commits(spark, table_dir), exclude)
-
-
-def _read_batches(spark: SparkSession, table_dir: str, schema: T.StructType, commits: list,
-                  exclude: int | None = None) -> DataFrame:
-    keep = [(c.version, c.path) for c in commits
-            if c.kind == BATCH and (exclude is None or c.version != exclude)]
-    if not keep:
-        return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField("commit_batch", T.LongType()),
-                                         T.StructField("commit_attempt", T.StringType())])
-    data = spark.read.schema(full).parquet(os.path.join(table_dir, _FOLDERS[BATCH]))
-    # One row per committed batch, the same size as the commit list already on the driver.
-    pairs = spark.createDataFrame(keep, "commit_batch bigint, commit_attempt string")
-    return data.join(F.broadcast(pairs), list(_BATCH_COLS), "left_semi").select(*schema.fieldNames())
+    commits = committed_versions(spark, table_dir)
+    if exclude is not None:
+        commits = commits.where(F.col("version") != exclude)
+    rows = _rows_of(spark, table_dir, schema, commits, BATCH)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 # -- observation log ---------------------------------------------------------------------
@@ -206,13 +211,11 @@ def attach_stored_log(spark: SparkSession, log_dir: str, stored_path: str) -> No
 def read_log_table(spark: SparkSession, log_dir: str, exclude_batch: int | None = None) -> DataFrame:
     """The whole log in working names with text counters and ``collected_date``: the attached
     stored log, if any, followed by every committed batch."""
-    commits = _commits(spark, log_dir)
-    batches = _read_batches(spark, log_dir, LOG_TABLE_SCHEMA, commits, exclude_batch)
-    batches = batches.select(*LOG_TABLE_COLUMNS)
-    for path in [c.path for c in commits if c.kind == ATTACHED]:
-        stored = rename_log(read_log(spark, path))
-        batches = _as_log_rows(stored).unionByName(batches)
-    return batches
+    batches = read_batches(spark, log_dir, LOG_TABLE_SCHEMA, exclude_batch).select(*LOG_TABLE_COLUMNS)
+    attached = _newest(committed_versions(spark, log_dir), ATTACHED)
+    if attached is None:
+        return batches
+    return _as_log_rows(rename_log(read_log(spark, attached["path"]))).unionByName(batches)
 
 
 def _as_log_rows(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Running the collector again and again becomes one stream over the landing folder:
 
 * requests that land twice, or are seen again after a restart, are dropped by a streaming
-  ``dropDuplicates`` on ``request_id`` whose state is checkpointed;
+  ``dropDuplicates`` on ``request_id`` whose state is checkpointed; ids are kept for ever, so
+  the state lies on disk;
 * each micro-batch's observation rows are appended to the date-partitioned log under the
   batch id, so a retried batch replaces its own rows instead of duplicating them;
 * the state table keeps per video the row with the highest ``seq``: batch ``b`` writes its
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vidpulse.schema import API_SCHEMA, COLLECTED_SCHEMA
 from vidpulse.sources import store as ST
 from vidpulse.sources.api import COLLECTED_COLUMNS, collect_observations
+from vidpulse.streaming.runner import state_on_disk
 
 
 def read_landing_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -71,7 +73,8 @@ def start_collect_incremental(landing: DataFrame, log_dir: str, state_dir: str,
 
     w = distinct.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.foreachBatch(process).start()
+    with state_on_disk(spark):
+        return w.foreachBatch(process).start()
 
 
 def read_state(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -107,9 +107,10 @@ def start_trend_per_video(raw_stream: DataFrame, table_dir: str, checkpoint: str
     """Keep each video's two newest clean rows in the versioned table ``table_dir``.
 
     Batch ``b`` writes version ``b + 1``; a retried batch rewrites the same version from the
-    same input.
+    same input. Rows without an id count as one video: they get no trend, but tell whether the log
+    has any readable time.
     """
-    clean_stream = clean_observations(raw_stream).where(F.col("video_id").isNotNull())
+    clean_stream = clean_observations(raw_stream)
     spark = raw_stream.sparkSession
     schema = clean_schema(spark)
 

@@ -8,7 +8,8 @@ committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,29 @@ def run_until_caught_up(writer_start: Callable[[], StreamingQuery]) -> Streaming
     return query
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, on the executors' disks.
+
+    For state that is never dropped, such as all ids ever seen, which would outgrow the memory of
+    the default store. A stream takes the setting when it starts, and keeps it in its checkpoint:
+    one begun with another store goes on with that. The session's own setting is put back.
+    """
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
+
+
 COMPACT_EVERY = 20
 
 
@@ -65,7 +89,8 @@ def start_updates(aggregated: DataFrame, keys: list[str], table_dir: str, checkp
 
     w = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.foreachBatch(write).start()
+    with state_on_disk(spark):
+        return w.foreachBatch(write).start()
 
 
 def read_updates(spark: SparkSession, table_dir: str, keys: list[str],
