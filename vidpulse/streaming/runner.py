@@ -29,8 +29,12 @@ def run_until_caught_up(writer_start: Callable[[], StreamingQuery]) -> Streaming
     return query
 
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: RocksDB, saving what a batch changed instead of whole files after each batch.
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
@@ -39,17 +43,19 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     For state that is never dropped, such as all ids ever seen, which would outgrow the memory of
     the default store. A stream takes the setting when it starts, and keeps it in its checkpoint:
-    one begun with another store goes on with that. The session's own setting is put back.
+    one begun with another store goes on with that. The session's own settings are put back.
     """
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _ON_DISK}
+    for key, value in _ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_STATE_STORE)
-        else:
-            spark.conf.set(_STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 COMPACT_EVERY = 20
