@@ -1,5 +1,6 @@
 """Questions across searches and collections: how videos move between keywords, how late requests
-land, which title words go with engagement, and the summary of an analytics run."""
+land, how search results change places, which title words go with engagement, and the summary of an
+analytics run."""
 
 from __future__ import annotations
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from vidpulse import sqlref
 from vidpulse.functions.aggregate import exact_mean, exact_sum
-from vidpulse.functions.text import utc_date
+from vidpulse.functions.text import normalize_keyword, normalize_region, utc_date
 from vidpulse.operators.quality import validation_summary
 from vidpulse.operators.trends import (TOP_KEYWORDS_SQL, TOP_VIDEOS_SQL, top_keywords, top_videos,
                                        trend_per_keyword, trend_per_video)
+from vidpulse.sources.api import DEFAULT_REGION, MAX_RESULTS, with_bodies
 
 
 def video_keyword_migration(clean: DataFrame) -> DataFrame:
@@ -40,6 +42,33 @@ def request_latency_audit(landings: DataFrame, log_requests: DataFrame, clean: D
         F.coalesce("log_rows", F.lit(0)).alias("log_rows"), gap.alias("gap_seconds"))
 
 
+def search_rank_changes(responses: DataFrame, max_results: int = MAX_RESULTS) -> DataFrame:
+    """Per request, the place of each found video now and in the same search's previous request.
+
+    A search is a keyword and region, whatever their case and surrounding spaces; no region means the
+    default one. ``rank_now`` is null for videos that dropped out, ``rank_prev`` for new ones. Requests that
+    found nothing are passed over. Requests are put in order day by day, and only each day's first and last
+    one across days, so a search made very often is dealt over many tasks."""
+    region = F.coalesce(F.nullif(normalize_region("region"), F.lit("")), F.lit(DEFAULT_REGION))
+    places = F.transform(F.slice(F.coalesce(F.col("_search"), F.array()), 1, max_results), lambda item, i: F.struct(
+        item["id"]["videoId"].alias("video_id"), (i + 1).cast("int").alias("rank")))
+    requests = (with_bodies(responses, max_results)
+                .select("request_id", "fetched_at", utc_date("fetched_at").alias("day"),
+                        normalize_keyword("keyword").alias("keyword"), region.alias("region"),
+                        F.filter(places, lambda p: p["video_id"].isNotNull()).alias("found"))
+                .where(F.size("found") > 0))
+    search, request, time = ["keyword", "region"], F.struct("request_id", "found"), F.struct("fetched_at", "request_id")
+    in_day = Window.partitionBy(*search, "day").orderBy("fetched_at", "request_id")
+    same_day = requests.select(*search, request.alias("now"), F.lag(request).over(in_day).alias("before")).where("before is not null")
+    ends = requests.groupBy(*search, "day").agg(F.min_by(request, time).alias("now"), F.max_by(request, time).alias("last"))
+    next_day = ends.select(*search, "now", F.lag("last").over(Window.partitionBy(*search).orderBy("day")).alias("before"))
+    videos = F.array_union("now.found.video_id", F.coalesce("before.found.video_id", F.array().cast("array<string>")))
+    rank_in = lambda found: F.try_element_at(F.filter(found, lambda p: p["video_id"] == F.col("video_id")), F.lit(1))["rank"]
+    return (same_day.unionByName(next_day).select("*", F.explode(videos).alias("video_id"))
+            .select("now.request_id", "video_id", *search, F.col("before.request_id").alias("prev_request_id"),
+                    rank_in("now.found").alias("rank_now"), rank_in("before.found").alias("rank_prev")))
+
+
 def title_term_engagement(latest: DataFrame) -> DataFrame:
     """Per title word, the videos that use it, their mean engagement rate, and how that compares
     with the mean over all videos whose title has a word (``lift``).

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse import sqlref
-from vidpulse.functions.text import utc_date
+from vidpulse.functions.text import parse_time, utc_date
 from vidpulse.operators.clean import clean_observations
 from vidpulse.operators.latest import newest_first
+from vidpulse.sources.api import collect_observations
+from vidpulse.sources.feed import parse_feed
 from vidpulse.sources.tables import rename_log
 
 HISTORY_COLUMNS = ["seq", "video_id", "title", "channel", "views", "likes", "comments", "engagement_rate",
@@ -49,6 +51,48 @@ def curate_history(stored: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.schema(usable.schema).parquet(history).select(*HISTORY_COLUMNS)
 
 
+MERGED_SCHEMA = ("video_id string, collected_at timestamp, views bigint, likes bigint, comments bigint, "
+                 "sources array<string>, source_rows bigint")
+
+
+def merge_history(stored: DataFrame, responses: DataFrame, feeds: DataFrame, state: DataFrame, out_dir: str) -> DataFrame:
+    """Write one history of all observations to ``out_dir/observations``, by collection day, and return it.
+
+    Rows of the log, of landed responses, of dashboard feeds and of the state table that name the same video
+    and time are one observation. It has the largest value of each counter (missing ones count as 0), the
+    names of its ``sources`` and the number of its ``source_rows``. Rows without video or readable time
+    go to ``out_dir/unusable`` as a count per source, which is printed too."""
+    spark = stored.sparkSession
+
+    def rows(df: DataFrame, name: str, time: Column) -> DataFrame:
+        counters = [F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c) for c in ("views", "likes", "comments")]
+        return df.select("video_id", time.alias("collected_at"), *counters, F.lit(name).alias("source"))
+
+    everything = (rows(clean_observations(rename_log(stored)), "log", F.col("collected_at"))
+                  .unionByName(rows(collect_observations(responses), "responses", parse_time("collected_raw")))
+                  .unionByName(rows(parse_feed(feeds), "feed", parse_time("collected_raw")))
+                  .unionByName(rows(state, "state", parse_time("estrazione"))))
+    usable = F.col("video_id").isNotNull() & F.col("collected_at").isNotNull()
+    # One pass: unusable rows form a group for each source beside the observations.
+    merged = (everything.groupBy(F.when(usable, F.col("video_id")).alias("video_id"),
+                                 F.when(usable, F.col("collected_at")).alias("collected_at"),
+                                 F.when(~usable, F.col("source")).alias("unusable"))
+              .agg(*(F.max(c).alias(c) for c in ("views", "likes", "comments")),
+                   F.array_sort(F.collect_set("source")).alias("sources"), F.count(F.lit(1)).alias("source_rows"))
+              .withColumn("collected_date", utc_date("collected_at")))
+    whole = os.path.join(out_dir, "merged")
+    merged.write.parquet(whole)
+    merged = spark.read.parquet(whole)
+    unusable, observations = os.path.join(out_dir, "unusable"), os.path.join(out_dir, "observations")
+    (merged.where("unusable is not null").select(F.col("unusable").alias("source"), F.col("source_rows").alias("rows"))
+     .coalesce(1).write.parquet(unusable))
+    for row in spark.read.parquet(unusable).orderBy("source").collect():  # four at most
+        print(f"unusable rows of {row['source']}: {row['rows']}")
+    (merged.where("unusable is null").drop("unusable").hint("rebalance", "collected_date")
+     .write.partitionBy("collected_date").parquet(observations))
+    return spark.read.schema(MERGED_SCHEMA + ", collected_date date").parquet(observations).drop("collected_date")
+
+
 def thin_history(stored: DataFrame, out_dir: str, keep_days: int = 30) -> DataFrame:
     """Write the log rows that trends and daily growth still need to ``out_dir/log`` and all others to
     ``out_dir/archive``, as stored. Returns ``seq, video_id, collected_at`` of the staying rows.

@@ -541,12 +541,31 @@ def curate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CU.curate_history(S.read_log(spark, S.table_path(tables_dir, "video_log")), fresh_dir(spark, "history"))
 
 
+def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One history of the observations in the log, landed responses, dashboard feeds and state table."""
+    return CU.merge_history(S.read_log(spark, S.table_path(tables_dir, "video_log")), _responses(spark, tables_dir),
+                            _feeds(spark, tables_dir), S.read_state(spark, S.table_path(tables_dir, "video_state")),
+                            fresh_dir(spark, "merged"))
+
+
 def thin_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log without old rows that no trend needs, which are written to an archive."""
     use_utc(spark)
     return CU.thin_history(S.read_log(spark, S.table_path(tables_dir, "video_log")), fresh_dir(spark, "thinned"))
 
 
+# -- searches and spending ---------------------------------------------------------------
+
+def search_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which videos rose, fell, came and went since the same search was last made."""
+    return I.search_rank_changes(_responses(spark, tables_dir))
+
+
+def ad_spend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What competitors spend on ads, per competitor and keyword, with subtotals."""
+    return SM.ad_spend_report(_ads(spark, tables_dir))
+
+
 # -- relations and outlook ---------------------------------------------------------------
 
 def advertiser_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

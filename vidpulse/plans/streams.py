@@ -76,6 +76,17 @@ def stream_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SL.read_snapshot_counts(spark, table_dir)
 
 
+def stream_view_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each video first had a thousand, ten thousand and more views, as the log streams in."""
+    use_utc(spark)
+    root = fresh_dir(spark, "stream_view_milestones")
+    raw = SL.read_log_stream(spark, _files(tables_dir, "video_log"), max_files_per_trigger=FILES_PER_BATCH)
+    table_dir = os.path.join(root, "milestones")
+    run_until_caught_up(lambda: SL.start_view_milestones(
+        raw, table_dir, os.path.join(root, "_checkpoint")))
+    return SL.read_view_milestones(spark, table_dir)
+
+
 def stream_trend_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-video trend kept current while the log streams in."""
     use_utc(spark)

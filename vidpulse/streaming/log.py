@@ -5,6 +5,8 @@
   never by arrival. Update mode: a micro-batch writes only the videos that changed.
 * ``snapshot_counts``: per minute snapshot and keyword, running counts and view sums; no
   watermark, so late rows always count. Update mode as above.
+* ``view_milestones``: the first stored row with which a video reached each power of ten views. Update
+  mode as above, so each micro-batch writes just the milestones that are news.
 * ``trend_per_video``: the two newest rows per video are kept in a versioned table; each
   micro-batch writes only its own two newest rows per video as changes (a complete version
   every ``compact_every`` batches), and reading keeps the two newest of all of them, so the
@@ -92,6 +94,31 @@ def read_snapshot_counts(spark: SparkSession, table_dir: str, grain: str = "minu
     return read_updates(spark, table_dir, ["snapshot", "keyword"], empty)
 
 
+#: Numbers of views worth an alert.
+MILESTONES = [10 ** power for power in range(3, 19)]
+
+
+def view_milestones_stream(raw_stream: DataFrame) -> DataFrame:
+    """Streaming aggregation: per video and milestone that any of its rows reaches, the row with the
+    smallest ``seq`` that does. Views that fall later take nothing back."""
+    clean = clean_observations(raw_stream).where(F.col("video_id").isNotNull())
+    reached = F.filter(F.array(*(F.lit(m).cast("bigint") for m in MILESTONES)), lambda m: m <= F.col("views"))
+    return (clean.select("video_id", F.explode(reached).alias("milestone"), F.struct("seq", "collected_at", "views").alias("_row"))
+            .groupBy("video_id", "milestone").agg(F.min("_row").alias("_first")).select("video_id", "milestone", "_first.*"))
+
+
+def start_view_milestones(raw_stream: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True,
+                          compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    """Keep the milestones that videos reached current in the table ``table_dir``."""
+    return start_updates(view_milestones_stream(raw_stream), ["video_id", "milestone"], table_dir,
+                         checkpoint, available_now, compact_every)
+
+
+def read_view_milestones(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The milestones kept by ``start_view_milestones``."""
+    return read_updates(spark, table_dir, ["video_id", "milestone"], view_milestones_stream(_empty_log(spark)))
+
+
 def _empty_log(spark: SparkSession) -> DataFrame:
     return rename_log(spark.createDataFrame([], LOG_SCHEMA))
 
