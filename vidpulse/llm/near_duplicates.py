@@ -6,11 +6,12 @@ depend on the shingle alone. The signature keeps, for each coordinate, the dart
 rank, so two documents agree in a coordinate as often as their sets overlap. Only darts of small rank are ever thrown, about
 ``t log t`` a document for ``t`` coordinates, however long it is.
 
-Signatures are cut into bands. Documents that agree in a band are candidates; each is compared
-with a few members of the band's bucket, not with all, on the shingles themselves. The first of them is
-the member that shares its buckets with most others: a text from which many copies were made agrees with
-each copy more than copies agree with one another. So the pairs grow with the documents, not with
-the square of a group.
+Signatures are cut into bands. Documents that agree in a band are candidates. Each is first compared
+with one member of the band's bucket, on the shingles themselves: the one that shares its buckets with
+most others. A text from which many copies were made agrees with each copy more than copies agree
+with one another, so this joins most groups with few pairs. Then every pair of a bucket that is not yet in
+one group is looked at. A sketch of each text bounds how similar a pair can be, and only pairs that
+can be similar enough are compared on their shingles.
 """
 
 from __future__ import annotations
@@ -29,10 +30,12 @@ SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share no band in 2 of 100,000 cases.
 BANDS, ROWS = 20, 4
 COORDINATES = BANDS * ROWS
-#: Each member of a bucket is compared with about so many others, besides the most central one.
-HUBS = 4
-#: In an exhaustive search, buckets of bands that need more hubs are dealt anew.
-BAND_HUBS = 16
+#: Buckets of bands with more members than this, each of them a hub for all others, are dealt anew.
+BAND_HUBS = 4096
+#: So many members of a bucket are compared with all others in one go, which spreads large buckets over tasks.
+BLOCK = 1024
+#: A sketch has so many numbers of 64 bits.
+SKETCH = 16
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -72,18 +75,35 @@ def dart_signatures(owner: np.ndarray, element: np.ndarray, weight: np.ndarray,
     return signature
 
 
+def sketches(owner: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
+    """A sketch (``SKETCH`` numbers) of each of ``n`` sets, given as sorted by ``shingle_counts``.
+
+    Each shingle flips one bit. So two sketches differ in no more bits than shingles are in one of the sets only."""
+    place = owner * SKETCH + (shingle >> np.uint64(60)).astype(np.int64)
+    sketch = np.zeros(n * SKETCH, np.uint64)
+    if len(place):
+        first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+        bit = np.uint64(1) << (shingle >> np.uint64(54) & np.uint64(63))
+        sketch[place[first]] = np.bitwise_xor.reduceat(bit, first)
+    return sketch.reshape(n, SKETCH)
+
+
 def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     odd = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         texts = list(batch.pop("_text"))
         bands: list[np.ndarray | None] = []
+        sizes: list[int] = []
+        sketch: list[np.ndarray] = []
         for _, some in groups(texts):
             owner, shingle, _ = shingle_counts(some)
             signature = dart_signatures(owner, shingle, np.ones(len(shingle)), len(some))
             keys = mix((signature.reshape(len(some), BANDS, ROWS) * odd).sum(axis=2, dtype=np.uint64))
             filled = signature.any(axis=1)
             bands += [k if f else None for k, f in zip(keys.view(np.int64), filled)]
-        yield batch.assign(bands=bands)
+            sizes += np.bincount(owner, minlength=len(some)).tolist()
+            sketch += list(sketches(owner, shingle, len(some)).view(np.int64))
+        yield batch.assign(bands=bands, size=sizes, sketch=sketch)
 
 
 def _similarities(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +144,7 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def near_duplicate_groups(docs: DataFrame, exhaustive: bool = False) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, exhaustive: bool = True) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group, for every document.
 
     ``docs`` has ``doc_id`` (a whole number) and ``text``; other columns are ignored. Documents are in one group if
@@ -133,20 +153,19 @@ def near_duplicate_groups(docs: DataFrame, exhaustive: bool = False) -> DataFram
     text is an empty one. Rows that repeat a ``doc_id`` give one row; those with a null ``doc_id``
     belong to no group and give none.
 
-    A link is found if one of its texts is central in a bucket or among the few others that all are
-    compared with; a group only falls apart where no such link holds it together. With
-    ``exhaustive``, all pairs of a bucket are compared that are not yet in one group, which may take time
-    that grows with the square of a group of texts that are nearly similar enough.
+    Every pair of a bucket is compared unless it is in one group already. Without ``exhaustive``, members are
+    only compared with the most central one of each bucket, so that groups may fall apart.
     """
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(F.col("text")).alias("_text"))
     keyed = texts.withColumns({"h1": F.xxhash64("_text"), "h2": F.xxhash64(F.lit(2), "_text")})
-    signed = saved(keyed.mapInPandas(_bands, "doc_id long, h1 long, h2 long, bands array<long>"))
+    signed = saved(keyed.mapInPandas(
+        _bands, "doc_id long, h1 long, h2 long, bands array<long>, size long, sketch array<long>"))
     # Equal texts are one from here on: the member with the smallest id stands for them.
     order = Window.partitionBy("h1", "h2").orderBy("doc_id")
     heads = saved(signed.withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n"))
     slots = _crowded(heads.select(F.col("doc_id").alias("a"), F.posexplode("bands").alias("band", "key")))
-    roots = _joined(slots, texts, exhaustive)
+    roots = _joined(slots, texts, heads.select(F.col("doc_id").alias("a"), "size", "sketch"), exhaustive)
 
     own = signed.select("doc_id", "h1", "h2").join(
         heads.select("h1", "h2", F.col("doc_id").alias("head")), ["h1", "h2"])
@@ -154,55 +173,81 @@ def near_duplicate_groups(docs: DataFrame, exhaustive: bool = False) -> DataFram
     return own.groupBy("doc_id").agg(F.min(F.coalesce("root", "head")).alias("group_id"))
 
 
-def _joined(slots: DataFrame, texts: DataFrame, exhaustive: bool) -> DataFrame:
+def _joined(slots: DataFrame, texts: DataFrame, sketched: DataFrame, exhaustive: bool) -> DataFrame:
     """``node`` and ``root``, the smallest member linked with it, for the members of ``slots``.
 
-    In each round some members of a bucket are hubs, and all members that are not yet in a hub's group
-    are compared with it. The first hub is the most central member, of equals the one with
-    the smallest id, which is likelier the original; then come ``HUBS`` others,
-    chosen by their place.
+    All members of a bucket are first compared with the most central one, of equals the one with the
+    smallest id, which is likelier the original. Of the pairs that are still apart and may be similar
+    enough by their sketches, the likeliest one between any two groups comes next, then all others.
 
-    An exhaustive search goes on with four times as many hubs in each round. Where texts share a
-    long passage and little else, whole buckets stay apart. Their members are dealt anew by rare
-    shingles, which such texts do not share. The rounds end when every pair of a bucket was compared or is
-    in one group.
-    """
+    Where texts share a long passage and little else, large buckets stay apart. Their members are
+    dealt anew by rare shingles, which such texts do not share."""
     roots = saved(slots.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct())
-    seen, hubs, done, dealt_anew = None, 1, 0, False
-    while True:
-        members = slots.where(F.col("n") > done).join(roots, F.col("a") == F.col("node")).drop("node")
-        mixed = members.groupBy("band", "key").agg(
-            F.min_by("a", F.struct(-F.col("shared"), "a")).alias("central"), F.min("root").alias("low"),
-            F.max("root").alias("high")).where("low != high")
-        members = saved(members.join(mixed.select("band", "key", "central"), ["band", "key"]))
-        if members.isEmpty():
-            return roots
-        if hubs > BAND_HUBS and not dealt_anew:
-            slots = _crowded(_rare_shingles(members.select("a").distinct(), texts))
-            hubs, done, dealt_anew = 1, 0, True
-            continue
-        hub = members.where(F.col("a") == F.col("central") if hubs == 1 else F.col("place") * F.col("n") < hubs)
-        hub = hub.select("band", "key", F.col("a").alias("b"), F.col("root").alias("b_root"))
-        pairs = (members.join(hub, ["band", "key"]).where("root != b_root")
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        pairs = saved(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"))
-        seen = pairs if seen is None else seen.union(pairs)
-        links = saved(_verified(pairs, texts))
-        if not links.isEmpty():
-            # Only groups that grow take part: their roots are the nodes to connect.
-            of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
-            merged = connected(links.join(of("a"), "a").join(of("b"), "b").select(
-                F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-            merged = merged.select(F.col("node").alias("root"), F.col("root").alias("_new"))
-            roots = saved(roots.join(merged, "root", "left").select("node", F.coalesce("_new", "root").alias("root")))
-        if hubs >= HUBS and not exhaustive:
-            return roots
-        hubs, done = HUBS * hubs, max(hubs, 2)  # one hub settles a bucket of two
+    members = _apart(slots, roots)
+    hubs = members.where("a = central").select("band", "key", F.col("a").alias("b"), F.col("root").alias("b_root"))
+    pairs = members.join(hubs, ["band", "key"]).where("root != b_root")
+    roots = _merged(roots, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts)
+    if not exhaustive:
+        return roots
+
+    members = _apart(slots, roots)
+    close = _close_pairs(members.where(F.col("n") <= BAND_HUBS), sketched)
+    large = members.where(F.col("n") > BAND_HUBS).select("a").distinct()
+    if not large.isEmpty():
+        close = close.union(_close_pairs(_apart(_crowded(_rare_shingles(large, texts)), roots), sketched))
+    close = saved(close.distinct())
+    likeliest = saved(close.groupBy("a_root", "b_root").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("of"))
+                      .select("of.*"))
+    roots = _merged(roots, likeliest, texts)
+    of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_now"))
+    others = close.join(likeliest, ["a", "b"], "left_anti").join(of("a"), "a").join(of("b"), "b")
+    return _merged(roots, others.where("a_now != b_now").select("a", "b"), texts)
+
+
+def _apart(slots: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``slots`` of buckets whose members are in several groups, with each member's ``root`` and the
+    bucket's most ``central`` member."""
+    members = slots.join(roots, F.col("a") == F.col("node")).drop("node")
+    mixed = members.groupBy("band", "key").agg(
+        F.min_by("a", F.struct(-F.col("shared"), "a")).alias("central"), F.min("root").alias("low"),
+        F.max("root").alias("high")).where("low != high")
+    return saved(members.join(mixed.select("band", "key", "central"), ["band", "key"]))
+
+
+def _close_pairs(members: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Pairs of a bucket in different groups that may share enough of their shingles: ``a, b``, their
+    groups ``a_root, b_root``, smallest first, and how many shingles at least set them ``apart``.
+
+    Sets of ``m`` and ``n`` shingles share 0.8 of them if at most ``(m + n) / 9`` are in one set only."""
+    rows = members.join(sketched, "a").select("band", "key", "n", "place", "a", "root", "size", "sketch")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    left = rows.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("n", "place")
+    right = rows.select("band", "key", F.floor(F.col("place") * blocks).cast("int").alias("block"), F.col("a").alias("b"),
+                        F.col("root").alias("b_root"), F.col("size").alias("b_size"), F.col("sketch").alias("b_sketch"))
+    flipped = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("b_sketch", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    apart = F.greatest(F.abs(F.col("size") - F.col("b_size")), flipped.cast("long"))
+    return (left.join(right, ["band", "key", "block"]).where((F.col("a") < F.col("b")) & (F.col("root") != F.col("b_root")))
+            .where(9 * apart <= F.col("size") + F.col("b_size"))
+            .select("a", "b", F.least("root", "b_root").alias("a_root"), F.greatest("root", "b_root").alias("b_root"),
+                    apart.alias("apart")))
+
+
+def _merged(roots: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``roots`` after the groups of all ``pairs`` that are near duplicates became one."""
+    links = saved(_verified(saved(pairs), texts))
+    if links.isEmpty():
+        return roots
+    # Only groups that grow take part: their roots are the nodes to connect.
+    of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
+    merged = connected(links.join(of("a"), "a").join(of("b"), "b").select(
+        F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    merged = merged.select(F.col("node").alias("root"), F.col("root").alias("_new"))
+    return saved(roots.join(merged, "root", "left").select("node", F.coalesce("_new", "root").alias("root")))
 
 
 def _crowded(slots: DataFrame) -> DataFrame:
     """The ``slots`` (``a, band, key``) of buckets with several members, with their number ``n`` and
-    each member's ``place``, from 0 to 1, which decides when others are compared with it, and how many
+    each member's ``place``, from 0 to 1, which spreads large buckets, and how many
     members it ``shared`` buckets with."""
     crowded = slots.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     place = F.shiftrightunsigned(F.xxhash64("a"), 11) / float(1 << 53)
