@@ -187,3 +187,11 @@ def test_logs_without_times_stay_whole(spark, scratch):
     rows = [(1, "v", "1", "0", "0", 0.0, "k", None), (2, None, "1", "0", "0", 0.0, "k", "never")]
     assert {r.seq for r in thin_history(log_rows(spark, rows), f"{scratch}/a").collect()} == {1, 2}
     assert thin_history(log_rows(spark, []), f"{scratch}/b").collect() == []
+
+
+def test_the_newest_row_of_the_day_on_which_the_kept_time_begins_decides_for_that_day(spark, scratch):
+    times = {1: "2024-12-01 05:00:00", 2: "2024-12-01 08:00:00", 3: "2024-12-01 20:00:00", 4: "2024-12-03 01:00:00",
+             5: "2024-12-03 12:00:00", 6: "2024-11-30 01:00:00", 7: "2024-11-30 02:00:00"}
+    rows = [(i, "v", "1", "0", "0", 0.0, "k", t) for i, t in times.items()]
+    assert {r.seq for r in thin_history(log_rows(spark, rows), f"{scratch}/a", keep_days=2).collect()} == {3, 4, 5, 7}
+    assert {r.id for r in spark.read.parquet(f"{scratch}/a/archive").collect()} == {1, 2, 6}

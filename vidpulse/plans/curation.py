@@ -103,20 +103,28 @@ def thin_history(stored: DataFrame, out_dir: str, keep_days: int = 30) -> DataFr
     spark = stored.sparkSession
     clean = clean_observations(rename_log(stored)).select("seq", "video_id", "collected_at")
     newest = clean.agg(F.max(F.unix_micros("collected_at"))).first()[0]
-    recent = F.unix_micros("collected_at") >= F.lit((newest or 0) - keep_days * 86_400_000_000)
-    old = clean.where("video_id is not null and collected_at is not null").where(~recent)
+    day = 86_400_000_000
+    since = (newest or 0) - keep_days * day
+    old = lambda time: F.coalesce(F.unix_micros(time) < since, F.lit(False))
     # Both are reduced before the shuffle, so a video with much of the log is no burden.
     two = Window.partitionBy("video_id").orderBy(*newest_first())
-    newest_two = clean.where("video_id is not null").withColumn("_n", F.row_number().over(two)).where("_n <= 2").select("seq")
-    newest_of_day = (clean.where("video_id is not null and collected_at is not null")
+    newest_two = clean.where("video_id is not null").withColumn("_n", F.row_number().over(two)).where("_n <= 2")
+    # Days that begin later have no old rows.
+    newest_of_day = (clean.where(F.col("video_id").isNotNull() & (F.unix_micros("collected_at") < (since // day + 1) * day))
                      .groupBy("video_id", utc_date("collected_at").alias("day"))
-                     .agg(F.max(F.struct("collected_at", "seq"))["seq"].alias("seq")).select("seq"))
-    archived = os.path.join(out_dir, "archived_ids")
-    old.select("seq").join(newest_two.union(newest_of_day).distinct(), "seq", "left_anti").write.parquet(archived)
-    gone = spark.read.parquet(archived).withColumnRenamed("seq", "id")
+                     .agg(F.max(F.struct("collected_at", "seq")).alias("of")).select("of.*"))
+    needed = newest_two.select("collected_at", "seq").union(newest_of_day).where(old(F.col("collected_at")))
+    needed = needed.select(F.col("seq").alias("id")).distinct().withColumn("_needed", F.lit(True))
+    # Whole rows are shuffled once, and only old ones.
+    aged = stored.withColumn("_old", F.col("video_id").isNotNull() & old(parse_time("estrazione")))
+    judged = aged.where("_old").join(needed, "id", "left").select(*stored.columns, F.col("_needed").isNotNull().alias("_stays"))
+    whole = os.path.join(out_dir, "judged")
+    judged.write.partitionBy("_stays").parquet(whole)
+    judged = spark.read.schema(judged.schema).parquet(whole)
     log, archive = os.path.join(out_dir, "log"), os.path.join(out_dir, "archive")
-    stored.join(gone, "id", "left_anti").select(*stored.columns).write.parquet(log)
-    stored.join(gone, "id", "left_semi").select(*stored.columns).write.parquet(archive)
+    staying = aged.where("not _old").select(*stored.columns).union(judged.where("_stays").select(*stored.columns))
+    staying.write.parquet(log)
+    judged.where("not _stays").select(*stored.columns).write.parquet(archive)
     read = lambda path: spark.read.schema(stored.schema).parquet(path)
     counts = {"staying": read(log).count(), "archived": read(archive).count()}
     spark.createDataFrame([tuple(counts.values())], "staying long, archived long").write.parquet(os.path.join(out_dir, "counts"))
