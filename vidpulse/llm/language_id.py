@@ -31,8 +31,6 @@ MAX_GRAMS = 1_000_000
 UNKNOWN = "und"
 #: Bits per letter above the calibrated limit from which a text is rejected.
 MARGIN = 2.0
-#: About so many labelled texts calibrate the limits of rejection.
-CALIBRATION_TEXTS = 20_000
 #: Limits are set apart for texts of up to so many letters, since short texts vary more.
 LENGTHS = (8, 32, 128, 512)
 #: Letters that are worked on at once, to bound memory; longer texts go piece by piece.
@@ -305,9 +303,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                            F.lit(0.0).alias("bits"), F.lit(False).alias("accepted"))
     shared = docs.sparkSession.sparkContext.broadcast(fit_models(counts))
     # Calibration: the most bits that texts of known language needed, by length.
-    share = max(1, labelled.count() // CALIBRATION_TEXTS)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    limits = (_score(sample, shared).where("letters > 0").groupBy(_length_class(F.col("letters")).alias("long"))
+    limits = (_score(labelled, shared).where("letters > 0").groupBy(_length_class(F.col("letters")).alias("long"))
               .agg(F.percentile_approx("bits", 0.999).alias("limit")).collect())
     known = {r["long"]: r["limit"] for r in limits}
     # A length that no labelled text has takes the limit of the next shorter one.
